@@ -37,7 +37,7 @@ def batch_id_to_timestamp(batch_id: Column | str) -> Column:
     b = _c(batch_id)
     text = F.concat(F.substring(b, 1, 4), F.lit("-"), F.substring(b, 5, 2), F.lit("-"),
                     F.substring(b, 7, 2), F.lit(" "), F.substring(b, 9, 2), F.lit(":"),
-                    F.substring(b, 11, 2), F.lit(":"), F.substring(b, 13, 2))
+                    F.substring(b, 11, 2), F.lit(":"), F.substring(b, 13, 2), F.lit("Z"))
     return F.when(b.rlike("^[0-9]{14}$"), F.try_to_timestamp(text))
 
 

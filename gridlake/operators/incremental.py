@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from gridlake.config import LOOKBACK_HOURS
 from gridlake.operators.staging import stage_events
 from gridlake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from gridlake.session import materialize
 from gridlake.sources.tables import overwrite_partitions, read_table
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -85,7 +86,18 @@ def stage_incremental(raw: DataFrame, target: DataFrame,
 
 def touched_dates(source: DataFrame, date_col: str = "event_date") -> list:
     """Distinct event dates of the upsert source: at most a few days of lookback."""
-    return [r[0] for r in source.select(date_col).distinct().collect()]
+    return source_summary(source, date_col)["dates"]
+
+
+def source_summary(source: DataFrame, date_col: str = "event_date",
+                   ts_col: str = "event_timestamp") -> dict:
+    """The source's distinct dates and newest event time, in one small aggregation."""
+    row = source.agg(F.collect_set(F.coalesce(F.col(date_col).cast("string"),
+                                              F.lit(""))).alias("dates"),
+                     F.max(F.unix_micros(F.col(ts_col))).alias("newest")).first()
+    dates = [dt.date.fromisoformat(d) if d else None for d in row["dates"]]
+    newest = None if row["newest"] is None else EPOCH + dt.timedelta(microseconds=row["newest"])
+    return {"dates": dates, "newest": newest}
 
 
 def date_filter(dates: list, date_col: str = "event_date"):
@@ -98,23 +110,28 @@ def date_filter(dates: list, date_col: str = "event_date"):
 
 
 def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
-                      key: str = "event_sk", date_col: str = "event_date") -> list:
+                      key: str = "event_sk", date_col: str = "event_date",
+                      stored: bool = False) -> dict:
     """Merge ``source`` into the staging table at ``target_path``, rewriting touched dates only.
 
     Reads only the touched date partitions of the target, merges them with
-    the source and overwrites those partitions; returns the touched dates.
-    The source is materialized first so the write never reads what it
-    overwrites.
+    the source and overwrites those partitions. Returns the touched dates and
+    the source's newest event time. Pass ``stored=True`` when ``source`` is
+    already materialized.
     """
-    source = source.checkpoint(eager=True)
-    dates = touched_dates(source, date_col)
-    if not dates:
-        return []
-    current = read_table(spark, target_path, STAGING_SCHEMA).where(date_filter(dates, date_col))
-    merged = merge_upsert(current, source, key).checkpoint(eager=True)
+    if not stored:
+        source = materialize(source)
+    summary = source_summary(source, date_col)
+    if not summary["dates"]:
+        return summary
+    current = read_table(spark, target_path, STAGING_SCHEMA).where(
+        date_filter(summary["dates"], date_col))
+    # A dynamic overwrite stages its files and swaps partitions only at job
+    # commit, after every task has read the partitions it replaces.
+    merged = merge_upsert(current, source, key)
     overwrite_partitions(merged.select(*STAGING_COLUMNS), target_path, [date_col],
                          ["building_id", "device_id"])
-    return dates
+    return summary
 
 
 def sync_schema(target: DataFrame, model_schema: T.StructType = STAGING_SCHEMA) -> DataFrame:

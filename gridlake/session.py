@@ -7,6 +7,7 @@ lost executor never takes a needed input with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,20 @@ def build_session(app_name: str = "gridlake", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for persisted intermediates, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for persisted intermediates, from ``spark.checkpoint.dir``.
+
+    A cluster must name it. A local-mode session without one (a single
+    machine, as in tests) gets a fresh temporary folder, set on the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="gridlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -53,8 +60,38 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str, root: str | None = None):
         self.spark = spark
-        base = root.rstrip("/") if root else shared_root(spark) + "/gridlake"
+        base = shared_root(spark) + "/gridlake"
+        if root:
+            base = root.rstrip("/")
         self.root = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
+
+
+def collect_instant(df, col: str):
+    """Collect one timestamp value as an aware UTC datetime (None when NULL or absent).
+
+    Goes through epoch microseconds so the result does not depend on the
+    session or Python time zone.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    row = df.select(F.unix_micros(F.col(col)).alias("_m")).first()
+    if row is None or row["_m"] is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row["_m"])
+
+
+def materialize(df):
+    """Write ``df`` to a fresh folder of the shared root now and return it read back.
+
+    Cuts the lineage in one job: later stages re-read the stored Parquet rows
+    instead of recomputing them, and a lost executor costs a re-read only.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/gridlake/_stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,11 +7,13 @@ lines, never by pulling a file into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from gridlake.config import BATCH_FILE_PREFIX
 from gridlake.functions.time import batch_id_from_file, utc_date
 from gridlake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from gridlake.session import materialize
 from gridlake.sources.jsonl import parse_json_lines
 
 LANDED_SCHEMA = ("line string, year string, month string, "
@@ -77,17 +79,23 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).text(landing_root)
 
 
-def append_raw(rows: DataFrame, raw_path: str) -> None:
+def append_raw(rows: DataFrame, raw_path: str) -> int:
     """Append rows to the raw table, partitioned by UTC event date and clustered by building,
-    device and status. Duplicates are kept: raw is the faithful record of what arrived."""
+    device and status. Duplicates are kept: raw is the faithful record of what arrived.
+
+    Returns the number of rows appended, counted by the write itself.
+    """
+    appended = Observation("raw_append")
     out = rows.select(*RAW_COLUMNS, utc_date("timestamp").alias("event_date"))
+    out = out.observe(appended, F.count(F.lit(1)).alias("rows"))
     (out.sortWithinPartitions("event_date", "building_id", "device_id", "status")
         .write.mode("append").partitionBy("event_date").parquet(raw_path))
+    return int(appended.get["rows"])
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """Rows appended by ``append_raw``, in the raw column order."""
-    schema = RAW_SCHEMA.add("event_date", "date")
+    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
     return spark.read.schema(schema).parquet(raw_path).select(*RAW_COLUMNS)
 
 
@@ -99,11 +107,11 @@ def ingest(spark: SparkSession, lines: DataFrame, raw_path: str, landing_root: s
     append share one parse. Returns the loaded rows, the rejection report
     and the number of rows appended.
     """
-    parsed = parse_json_lines(lines).checkpoint(eager=True)
-    rejected = rejected_files(parsed).checkpoint(eager=True)
+    parsed = materialize(parse_json_lines(lines))
+    rejected = materialize(rejected_files(parsed))
     accepted = parsed.join(rejected.select("source_file"), ["source_file"], "left_anti")
     land_files(accepted.select("source_file", "line_no", "line"), landing_root, prefix)
     rows = accepted.select(*[F.col(f"record.{c}").alias(c) for c in RAW_COLUMNS])
-    append_raw(rows, raw_path)
+    count = append_raw(rows, raw_path)
     appended = read_raw(spark, raw_path)
-    return {"rows": rows, "rejected": rejected, "appended": appended}
+    return {"rows": rows, "rejected": rejected, "appended": appended, "count": count}

@@ -83,3 +83,55 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
+                     values: list) -> None:
+    """Empty the given partitions of the table at ``path``, leaving all others alone.
+
+    A dynamic overwrite cannot empty a partition (it only replaces partitions
+    it has rows for), so this runs Spark SQL's static ``INSERT OVERWRITE ...
+    PARTITION`` with no rows, through a temporary external table over the path.
+    """
+    import uuid
+
+    if not values:
+        return
+    name = f"gridlake_clear_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields
+                          if f.name != partition_col)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) "
+              f"LOCATION '{path}'")
+    try:
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = '{value}') "
+                      f"SELECT {data_cols} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def put_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty marker file ``folder/name`` (atomic: written under a temporary name,
+    then renamed)."""
+    jvm = spark.sparkContext._jvm
+    hfolder, fs = _fs(spark, folder)
+    fs.mkdirs(hfolder)
+    tmp = jvm.org.apache.hadoop.fs.Path(folder + "/." + name + ".tmp")
+    fs.create(tmp, True).close()
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder + "/" + name))
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder`` (temporary ones excluded)."""
+    hfolder, fs = _fs(spark, folder)
+    if not fs.exists(hfolder):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hfolder)
+                  if not s.getPath().getName().startswith("."))
