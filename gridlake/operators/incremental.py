@@ -124,8 +124,10 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     summary = source_summary(source, date_col)
     if not summary["dates"]:
         return summary
-    current = read_table(spark, target_path, STAGING_SCHEMA).where(
-        date_filter(summary["dates"], date_col))
+    dates = list(summary["dates"])
+    if None not in dates and undated_conflicts(spark, target_path, source, key, date_col):
+        dates.append(None)
+    current = read_table(spark, target_path, STAGING_SCHEMA).where(date_filter(dates, date_col))
     # A dynamic overwrite stages its files and swaps partitions only at job
     # commit, after every task has read the partitions it replaces.
     merged = merge_upsert(current, source, key)
@@ -134,6 +136,19 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     return summary
 
 
+def undated_conflicts(spark: SparkSession, target_path: str, source: DataFrame,
+                      key: str = "event_sk", date_col: str = "event_date") -> bool:
+    """Whether target rows stored without an event date share a key with ``source``.
+
+    A key's date follows from its event time, so dated rows can only match
+    source rows of their own date; rows stored with a NULL date are the one
+    place a key may sit elsewhere. That partition is small, so the check is
+    one short scan.
+    """
+    undated = read_table(spark, target_path, STAGING_SCHEMA).where(F.col(date_col).isNull())
+    return undated.join(source.select(key), [key], "left_semi").limit(1).count() > 0
+
+
 def sync_schema(target: DataFrame, model_schema: T.StructType = STAGING_SCHEMA) -> DataFrame:
     """Make ``target`` follow the model's columns: add missing ones as typed NULLs,
     drop extra ones and cast changed types, in model order."""

@@ -16,14 +16,18 @@ STATUS_NORMALIZED_SQL = f"""CASE
 EVENT_SK_SQL = """md5(coalesce(event_id, '<null>') || '|' || coalesce(device_id, '<null>') || '|'
     || coalesce(CAST(epoch_us("timestamp") AS VARCHAR), '<null>'))"""
 
-STAGING_FULL_SQL = f"""
+
+
+def staged_from(source: str) -> str:
+    """Staging (deduplicated, cleaned) over the raw rows of ``source``, a relation or subquery."""
+    return f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY event_id, device_id, "timestamp"
       ORDER BY ingested_at DESC NULLS LAST, energy_consumption DESC NULLS LAST,
                temperature DESC NULLS LAST, status DESC NULLS LAST, building_id DESC NULLS LAST,
                ingestion_batch_id DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-  FROM meter_readings)
+  FROM {source})
 SELECT {EVENT_SK_SQL} AS event_sk,
        ingestion_batch_id, event_id, device_id, building_id,
        "timestamp" AS event_timestamp,
@@ -37,13 +41,17 @@ SELECT {EVENT_SK_SQL} AS event_sk,
 FROM ranked WHERE rn = 1
 """
 
-HOURLY_SQL = f"""
-WITH staging AS ({STAGING_FULL_SQL}),
-hours AS (
+
+STAGING_FULL_SQL = staged_from("meter_readings")
+
+def hourly_from(staging: str) -> str:
+    """Device hourly energy over the staging rows of ``staging``, a relation or subquery."""
+    return f"""
+WITH hours AS (
   SELECT building_id, device_id,
          to_timestamp((epoch_us(event_timestamp) // 3600000000) * 3600) AS event_hour,
          energy_consumption_kwh, temperature_celsius
-  FROM staging WHERE energy_consumption_kwh IS NOT NULL)
+  FROM {staging} WHERE energy_consumption_kwh IS NOT NULL)
 SELECT building_id, device_id, event_hour,
        DATE '1970-01-01' + CAST(epoch_us(event_hour) // 86400000000 AS INTEGER) AS event_date,
        avg(energy_consumption_kwh) AS avg_energy_kwh,
@@ -53,38 +61,41 @@ SELECT building_id, device_id, event_hour,
 FROM hours GROUP BY building_id, device_id, event_hour
 """
 
-DAILY_QUALITY_SQL = f"""
-WITH staging AS ({STAGING_FULL_SQL}),
-counts AS (
+
+def quality_from(staging: str) -> str:
+    """Device daily quality over the staging rows of ``staging``."""
+    return f"""
+WITH counts AS (
   SELECT building_id, device_id, event_date,
          CAST(count(*) AS BIGINT) AS events_received,
          CAST(count(*) FILTER (WHERE had_negative_energy) AS BIGINT)
              AS invalid_negative_energy_events,
          CAST(count(*) FILTER (WHERE had_null_metric) AS BIGINT) AS null_metric_events,
          CAST(count(*) FILTER (WHERE status_normalized = 'offline') AS BIGINT) AS offline_events
-  FROM staging GROUP BY building_id, device_id, event_date)
+  FROM {staging} GROUP BY building_id, device_id, event_date)
 SELECT *, ((20000 * null_metric_events + events_received) // (2 * events_received)) / 10000.0
           AS null_ratio
 FROM counts
 """
 
-KPIS_SQL = f"""
-WITH hourly AS ({HOURLY_SQL}),
-quality AS ({DAILY_QUALITY_SQL}),
-energy AS (
+
+def kpis_from(hourly: str, quality: str) -> str:
+    """Building KPIs from an hourly and a daily quality relation."""
+    return f"""
+WITH energy AS (
   SELECT building_id, event_date,
          avg(avg_energy_kwh) AS building_avg_energy_kwh,
          max(peak_energy_kwh) AS building_peak_energy_kwh,
          avg(avg_temperature_celsius) AS building_avg_temperature_celsius,
          CAST(sum(events_in_hour) AS BIGINT) AS total_events
-  FROM hourly GROUP BY building_id, event_date),
+  FROM {hourly} GROUP BY building_id, event_date),
 defects AS (
   SELECT building_id, event_date,
          CAST(sum(invalid_negative_energy_events) AS BIGINT) AS invalid_negative_energy_events,
          CAST(sum(null_metric_events) AS BIGINT) AS null_metric_events,
          avg(null_ratio) AS avg_null_ratio,
          CAST(sum(offline_events) AS BIGINT) AS offline_events
-  FROM quality GROUP BY building_id, event_date)
+  FROM {quality} GROUP BY building_id, event_date)
 SELECT e.building_id, e.event_date, building_avg_energy_kwh, building_peak_energy_kwh,
        building_avg_temperature_celsius, total_events, invalid_negative_energy_events,
        null_metric_events, avg_null_ratio, offline_events
@@ -92,6 +103,13 @@ FROM energy e LEFT JOIN defects d
   ON e.building_id = d.building_id AND e.event_date = d.event_date
 """
 
+
+HOURLY_SQL = hourly_from(f"({STAGING_FULL_SQL})")
+
+DAILY_QUALITY_SQL = quality_from(f"({STAGING_FULL_SQL})")
+
+KPIS_SQL = kpis_from(f"({HOURLY_SQL})", f"({DAILY_QUALITY_SQL})")
+
 BASELINE_SQL = f"""
 WITH hourly AS ({HOURLY_SQL})
 SELECT building_id, device_id, CAST(count(*) AS BIGINT) AS hours,

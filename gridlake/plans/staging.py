@@ -24,6 +24,7 @@ from gridlake.operators.incremental import (
     stage_incremental,
     sync_schema,
     ts_literal,
+    undated_conflicts,
     upsert_partitions,
 )
 from gridlake.operators.staging import stage_events
@@ -174,6 +175,11 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, target_path: str,
     wanted = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     clear_partitions(spark, target_path, STAGING_SCHEMA, "event_date",
                      [d for d in wanted if d not in set(dates)])
+    if undated_conflicts(spark, target_path, rebuilt):
+        undated = read_table(spark, target_path, STAGING_SCHEMA).where(
+            F.col("event_date").isNull())
+        kept = materialize(undated.join(rebuilt.select("event_sk"), ["event_sk"], "left_anti"))
+        overwrite_partitions(kept, target_path, PARTITION, CLUSTER)
     return dates
 
 

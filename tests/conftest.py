@@ -40,3 +40,14 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf01():
     return data_root() + "/sf0.01"
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """The sf0.01 tables and the small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    folder = data_root() + "/" + request.param
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder

@@ -24,6 +24,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_model_matches_reference_sql(spark, sf01, name, sql, key):
-    df = getattr(models, name)(spark, sf01)
-    assert_same(df, duck(sf01), sql, key=key)
+def test_model_matches_reference_sql(spark, tables, name, sql, key):
+    df = getattr(models, name)(spark, tables)
+    assert_same(df, duck(tables), sql, key=key)
