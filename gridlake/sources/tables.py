@@ -38,19 +38,31 @@ class TableFolder:
         return self.read("run_schedule")
 
 
+def _laid_out(df: DataFrame, partition_by: list[str] | None,
+              cluster_by: list[str] | None) -> DataFrame:
+    """Range-partition rows on the partition and clustering columns, then sort each task.
+
+    Each task then holds one contiguous slice of (partition, cluster) keys
+    and writes few files, instead of every task writing a file into every
+    partition folder. Range bounds come from a sample, so a hot building is
+    spread over several tasks by its device ids.
+    """
+    keys = list(partition_by or []) + list(cluster_by or [])
+    if not keys:
+        return df
+    if partition_by:
+        df = df.repartitionByRange(*keys)
+    return df.sortWithinPartitions(*keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table in full, partitioned by ``partition_by`` and sorted by ``cluster_by``.
+    """Write a table in full, partitioned by ``partition_by`` and clustered by ``cluster_by``.
 
-    Rows are sorted inside each task by the partition and clustering columns,
-    so each output partition gets few files and Parquet min/max statistics
-    can skip row groups on the clustering columns.
+    Sorting on the clustering columns lets Parquet min/max statistics skip
+    row groups when readers filter on them.
     """
-    out = df
-    sort_cols = list(partition_by or []) + list(cluster_by or [])
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
-    writer = out.write.mode(mode)
+    writer = _laid_out(df, partition_by, cluster_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,8 +71,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          cluster_by: list[str] | None = None) -> None:
     """Replace only the partitions that ``df`` has rows for; all others keep their files."""
-    out = df.sortWithinPartitions(*partition_by, *(cluster_by or []))
-    (out.write.mode("overwrite")
+    (_laid_out(df, partition_by, cluster_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path))
