@@ -8,7 +8,7 @@ and needs no sampling pass: each row decides for itself in its own task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gridlake.config import (
     DEFAULT_SEED,
@@ -42,15 +42,27 @@ def unit_hash(salt: str, seed: int, cols: tuple[str, ...], copy_col: str = "_cop
     return bits.cast("double") / F.lit(_TWO_POW_60)
 
 
+COPY_CHUNK = 100_000
+
+
 def with_copy_number(df: DataFrame, cols: tuple[str, ...] = IDENTITY_COLUMNS) -> DataFrame:
     """Number identical copies of each row 1..k, so copies are selected independently.
 
-    Copies are ranked among rows that are equal in every column; equal rows
-    are interchangeable, so the numbering needs no tie-breaking to repeat.
+    Identical rows are interchangeable, so the rows are rebuilt from their
+    counts: a grouping on every column (partially aggregated in each task,
+    so a row repeated millions of times shrinks before the shuffle), then
+    the copies are re-expanded in chunks of ``COPY_CHUNK`` that are spread
+    over tasks. The result holds exactly the input rows, numbered per group.
     """
     all_cols = list(df.columns)
-    w = Window.partitionBy(*all_cols).orderBy(*cols)
-    return df.withColumn("_copy_no", F.row_number().over(w))
+    counted = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_k"))
+    chunks = counted.select(*all_cols, "_k", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / F.lit(COPY_CHUNK)).cast("long"))
+    ).alias("_chunk"))
+    spread = chunks.repartition(F.xxhash64(*all_cols, "_chunk"))
+    first = F.col("_chunk") * F.lit(COPY_CHUNK) + 1
+    last = F.least(F.col("_k"), (F.col("_chunk") + 1) * F.lit(COPY_CHUNK))
+    return spread.select(*all_cols, F.explode(F.sequence(first, last)).alias("_copy_no"))
 
 
 def inject_duplicates(df: DataFrame, ratio: float = DUPLICATE_RATIO, seed: int = DEFAULT_SEED,

@@ -11,20 +11,29 @@ from gridlake.operators.incremental import ts_literal
 from gridlake.schemas import HISTORY_COLUMNS
 
 
-def latest_device_status(staged: DataFrame) -> DataFrame:
-    """One row per device (NULL ids form one group): its newest reading's status.
+def latest_readings(staged: DataFrame) -> DataFrame:
+    """Per device (NULL ids form one group): its newest reading's time, arrival, key,
+    building and status.
 
     Ranked by event time (NULL last), then arrival, then the greatest key.
+    Written as a ``max`` over a struct whose field order is that ranking
+    (NULL fields compare lowest, so they rank last): Spark pre-aggregates it
+    in every task, so even a device holding a large share of the readings
+    sends one row per task through the shuffle.
     """
-    w = Window.partitionBy("device_id").orderBy(
-        F.col("event_timestamp").desc_nulls_last(), F.col("ingested_at").desc_nulls_last(),
-        F.col("event_sk").desc_nulls_last())
-    return (staged.select("device_id", "building_id", "status_normalized", "event_timestamp",
-                          "ingested_at", "event_sk")
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .select("device_id", "building_id", "status_normalized",
-                    F.col("event_timestamp").alias("observed_at")))
+    newest = F.max(F.struct(
+        F.col("event_timestamp"), F.col("ingested_at"), F.col("event_sk"),
+        F.col("building_id"), F.col("status_normalized"))).alias("_newest")
+    return (staged.groupBy("device_id").agg(newest)
+            .select("device_id", "_newest.building_id", "_newest.status_normalized",
+                    "_newest.event_timestamp", "_newest.ingested_at", "_newest.event_sk"))
+
+
+def latest_device_status(staged: DataFrame) -> DataFrame:
+    """One row per device: its newest reading's building and status, observed at its time."""
+    return latest_readings(staged).select(
+        "device_id", "building_id", "status_normalized",
+        F.col("event_timestamp").alias("observed_at"))
 
 
 def snapshot_scd2(history: DataFrame, current: DataFrame, as_of: dt.datetime,
@@ -74,20 +83,36 @@ def status_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
 def status_transitions(staged: DataFrame) -> DataFrame:
     """Every change of a device's status in event-time order (arrival, then key, break ties).
 
-    A per-device ``lag`` over the ordered readings: each device is one window
-    partition, so the work spreads by device and no device's readings leave
-    their task.
+    Work is split by device and UTC day, so a device with a very large share
+    of the readings is still spread over many tasks: ``lag`` runs inside each
+    (device, day), and the first reading of a day takes the status of the
+    device's last reading on its previous reporting day, found from a small
+    per-day summary.
     """
-    rows = staged.where(F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    w = Window.partitionBy("device_id").orderBy("event_timestamp", "ingested_at", "event_sk")
-    prev = F.lag("status_normalized").over(w)
-    first = F.row_number().over(w) == 1
-    marked = rows.select("device_id", "event_sk", "event_timestamp",
-                         prev.alias("from_status"), F.col("status_normalized").alias("to_status"),
-                         first.alias("_first"))
-    return (marked.where(~F.col("_first")
-                         & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-            .drop("_first"))
+    order = ["event_timestamp", "ingested_at", "event_sk"]
+    rows = (staged.where(F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull())
+            .select("device_id", "event_sk", "event_timestamp", "ingested_at",
+                    "status_normalized", utc_date("event_timestamp").alias("_day")))
+    in_day = Window.partitionBy("device_id", "_day").orderBy(*order)
+    marked = rows.select("*", F.lag("status_normalized").over(in_day).alias("_prev"),
+                         (F.row_number().over(in_day) == 1).alias("_first"))
+    last_of_day = (rows.groupBy("device_id", "_day")
+                   .agg(F.max(F.struct(*order, "status_normalized")).alias("_last")))
+    by_day = Window.partitionBy("device_id").orderBy("_day")
+    carried = last_of_day.select(
+        "device_id", "_day",
+        F.lag(F.col("_last.status_normalized")).over(by_day).alias("_carried"),
+        (F.row_number().over(by_day) == 1).alias("_first_day"))
+    joined = marked.join(carried, ["device_id", "_day"], "left")
+    from_status = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))
+    has_previous = ~(F.col("_first") & F.col("_first_day"))
+    out = joined.select("device_id", "event_sk", "event_timestamp",
+                        from_status.alias("from_status"),
+                        F.col("status_normalized").alias("to_status"),
+                        has_previous.alias("_has_prev"))
+    return (out.where(F.col("_has_prev")
+                      & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+            .drop("_has_prev"))
 
 
 def status_flip_counts(transitions: DataFrame) -> DataFrame:

@@ -189,12 +189,7 @@ def snapshot_micro_batch(spark: SparkSession, batch: DataFrame, store: HistorySt
             "device_id", "building_id", "status_normalized", "event_timestamp",
             "ingested_at", "event_sk")
         seen = _read_or_empty(spark, latest_path, T_LATEST)
-        combined = seen.unionByName(staged).dropDuplicates(["event_sk"])
-        w = Window.partitionBy("device_id").orderBy(
-            F.col("event_timestamp").desc_nulls_last(), F.col("ingested_at").desc_nulls_last(),
-            F.col("event_sk").desc_nulls_last())
-        latest = materialize(combined.withColumn("_rank", F.row_number().over(w))
-                             .where(F.col("_rank") == 1).drop("_rank"))
+        latest = materialize(history_ops.latest_readings(seen.unionByName(staged)))
         latest.write.mode("overwrite").parquet(latest_path)
         as_of = collect_instant(part.agg(F.max("ingested_at").alias("t")), "t")
         newest = store.newest_valid_from()
