@@ -30,12 +30,18 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_not_null_columns(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
-    """One row per (row, column) where the column is NULL, as (id, column_name)."""
-    out = None
+    """One row per (row, column) where the column is NULL, as (id, column_name).
+
+    One scan: each row lists the names of its NULL columns, and only rows
+    with any are exploded.
+    """
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+    any_null = None
     for c in cols:
-        part = df.where(F.col(c).isNull()).select(F.col(id_col), F.lit(c).alias("column_name"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        term = F.col(c).isNull()
+        any_null = term if any_null is None else (any_null | term)
+    return (df.where(any_null)
+            .select(F.col(id_col), F.explode(F.array_compact(names)).alias("column_name")))
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -157,18 +163,23 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date
     by_table: dict[str, list[CountCheck]] = {}
     for check in staging_checks():
         by_table.setdefault(check.table, []).append(check)
+    limit = minus_hours(ts_literal(as_of), recency_hours)
     for table, checks in by_table.items():
-        counts = tables[table].agg(*[F.count_if(c.predicate).alias(c.name) for c in checks])
-        stack = ", ".join(f"'{c.name}', `{c.name}`" for c in checks)
-        parts.append(counts.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, failures)"))
+        aggs = [F.count_if(c.predicate).alias(c.name) for c in checks]
+        names = [c.name for c in checks]
+        if table == "staging":
+            newest = F.max("event_timestamp")
+            aggs.append(F.when(newest < limit, F.lit(1)).otherwise(F.lit(0)).cast("long")
+                        .alias("assert_recent_data"))
+            names.append("assert_recent_data")
+        counts = tables[table].agg(*aggs)
+        stack = ", ".join(f"'{n}', `{n}`" for n in names)
+        parts.append(counts.selectExpr(
+            f"stack({len(names)}, {stack}) as (check_name, failures)"))
     staging = tables["staging"]
     dupes = (check_unique(staging, "event_sk").agg(F.count(F.lit(1)).alias("failures"))
              .select(F.lit("unique_stg_event_sk").alias("check_name"), "failures"))
     parts.append(dupes)
-    stale = (check_recent_data(staging, as_of, hours=recency_hours)
-             .agg(F.count(F.lit(1)).alias("failures"))
-             .select(F.lit("assert_recent_data").alias("check_name"), "failures"))
-    parts.append(stale)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
