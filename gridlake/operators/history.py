@@ -72,12 +72,17 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 
 def status_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Each device's version valid at ``moment`` (half-open ``[valid_from, valid_to)``)."""
+    """Each device's version valid at ``moment`` (half-open ``[valid_from, valid_to)``).
+
+    Should a damaged history hold two versions of a device valid at once,
+    the one opened last is taken.
+    """
     t = ts_literal(moment)
-    return (history.where((F.col("valid_from") <= t)
+    valid = history.where((F.col("valid_from") <= t)
                           & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-            .select("device_id", "building_id", "status_normalized", "valid_from")
-            .dropDuplicates(["device_id", "valid_from"]))
+    newest = F.max(F.struct("valid_from", "building_id", "status_normalized")).alias("_v")
+    return (valid.groupBy("device_id").agg(newest)
+            .select("device_id", "_v.building_id", "_v.status_normalized", "_v.valid_from"))
 
 
 def status_transitions(staged: DataFrame) -> DataFrame:

@@ -31,9 +31,16 @@ FROM ({SNAPSHOT_SQL}) WHERE valid_to IS NULL
 """
 
 STATUS_AS_OF_SQL = """
-SELECT DISTINCT device_id, building_id, status_normalized, valid_from FROM status_history
-WHERE valid_from <= TIMESTAMPTZ '2026-02-02 12:00:00+00'
-  AND (valid_to IS NULL OR TIMESTAMPTZ '2026-02-02 12:00:00+00' < valid_to)
+WITH valid AS (
+  SELECT * FROM status_history
+  WHERE valid_from <= TIMESTAMPTZ '2026-02-02 12:00:00+00'
+    AND (valid_to IS NULL OR TIMESTAMPTZ '2026-02-02 12:00:00+00' < valid_to)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id
+      ORDER BY valid_from DESC, building_id DESC NULLS LAST,
+               status_normalized DESC NULLS LAST) AS rn
+  FROM valid)
+SELECT device_id, building_id, status_normalized, valid_from FROM ranked WHERE rn = 1
 """
 
 OFFLINE_REPORT_SQL = f"""

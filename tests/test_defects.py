@@ -20,7 +20,9 @@ def _rows(df):
 
 @pytest.fixture(scope="module")
 def raw(spark, sf001):
-    return TableFolder(spark, sf001).meter_readings().cache()
+    df = TableFolder(spark, sf001).meter_readings().cache()
+    yield df
+    df.unpersist()
 
 
 def test_duplicates_round_trip_and_count(raw):

@@ -31,7 +31,8 @@ def cleaning_case(spark):
         raw_row("e8", "B1", "D4", D + "10:00", 5.0, 22.0, "online", D + "12:00"),
     ]
     staged = stage_events(raw_frame(spark, rows)).cache()
-    return staged
+    yield staged
+    staged.unpersist()
 
 
 def test_staging_keeps_latest_copy_and_shifted_copy(cleaning_case):
