@@ -176,3 +176,17 @@ def approx_energy_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFr
             .select("building_id", "device_id", "readings",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99")))
+
+
+def building_load_profile(hourly: DataFrame) -> DataFrame:
+    """Typical daily shape of a building's consumption: per building and UTC hour of day,
+    the unweighted mean of device hourly means over all days, with the device-hours behind
+    it and the number of devices. Shows where a building consumes out of hours."""
+    hour_of_day = (F.pmod(F.unix_micros("event_hour"), F.lit(86_400_000_000))
+                   / F.lit(3_600_000_000)).cast("int")
+    return (hourly.where(F.col("event_hour").isNotNull())
+            .groupBy("building_id", hour_of_day.alias("hour_of_day"))
+            .agg(F.avg("avg_energy_kwh").alias("mean_energy_kwh"),
+                 F.max("peak_energy_kwh").alias("peak_energy_kwh"),
+                 F.count(F.lit(1)).alias("device_hours"),
+                 F.count_distinct("device_id").alias("devices")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.keys import event_key
 from gridlake.operators import rollups
@@ -156,3 +156,9 @@ def check_not_null_staging(spark: SparkSession, folder: str) -> DataFrame:
     staged = full_staging(spark, folder)
     return check_not_null_columns(
         staged, ["event_sk", "device_id", "building_id", "event_timestamp"], "event_sk")
+
+
+def building_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per building and hour of day: mean hourly energy over all days (the load shape)."""
+    staged = full_staging(spark, folder)
+    return rollups.building_load_profile(rollups.device_hourly_energy(staged))

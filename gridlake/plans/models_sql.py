@@ -205,3 +205,12 @@ STATUS_SPELLINGS_SQL = f"""
 SELECT status, {STATUS_NORMALIZED_SQL} AS status_normalized, CAST(count(*) AS BIGINT) AS readings
 FROM meter_readings GROUP BY status
 """
+
+LOAD_PROFILE_SQL = f"""
+SELECT building_id,
+       CAST((epoch_us(event_hour) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day,
+       avg(avg_energy_kwh) AS mean_energy_kwh, max(peak_energy_kwh) AS peak_energy_kwh,
+       CAST(count(*) AS BIGINT) AS device_hours, CAST(count(DISTINCT device_id) AS BIGINT) AS devices
+FROM ({HOURLY_SQL}) WHERE event_hour IS NOT NULL
+GROUP BY building_id, hour_of_day
+"""

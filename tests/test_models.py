@@ -20,6 +20,7 @@ CASES = [
     ("latest_device_status", models_sql.LATEST_STATUS_SQL, [0]),
     ("check_null_ratio", models_sql.NULL_RATIO_CHECK_SQL, [0, 1, 2]),
     ("check_not_null_staging", models_sql.NOT_NULL_STAGING_SQL, [0, 1]),
+    ("building_load_profile", models_sql.LOAD_PROFILE_SQL, [0, 1]),
 ]
 
 
