@@ -20,7 +20,7 @@ from gridlake.config import (
     RECENCY_HOURS,
 )
 from gridlake.functions.metrics import freshness_grade
-from gridlake.functions.time import hours_between, minus_hours
+from gridlake.functions.time import hours_between, minus_hours, utc_date
 from gridlake.operators.incremental import ts_literal
 
 
@@ -78,22 +78,26 @@ def source_freshness(raw: DataFrame, runs: DataFrame, warn_hours: float = FRESHN
                      error_hours: float = FRESHNESS_ERROR_HOURS) -> DataFrame:
     """Grade, for each run, the age of the newest raw arrival at or before its ``as_of``.
 
-    An as-of lookup without pairing every run with every arrival: raw is
-    reduced to its distinct arrival times (one per loaded file), merged with
-    the run clocks into one timeline, and a running maximum over that
-    timeline gives each run its newest earlier arrival. Arrivals sort before
-    a run at the same instant, since "at or before" includes it.
+    An as-of lookup that never pairs runs with all arrivals: arrivals are
+    reduced to their newest time per UTC day, a running maximum over that
+    one-row-per-day calendar gives the newest arrival before each day, and
+    only arrivals on a run's own day are compared with its clock.
     """
-    arrivals = (raw.where(F.col("ingested_at").isNotNull()).select("ingested_at").distinct()
-                .select(F.col("ingested_at").alias("t"), F.lit(0).alias("kind"),
-                        F.lit(None).cast("long").alias("run_id"), "ingested_at"))
-    clocks = runs.select(F.col("as_of").alias("t"), F.lit(1).alias("kind"), "run_id",
-                         F.lit(None).cast("timestamp").alias("ingested_at"))
-    timeline = arrivals.unionByName(clocks)
-    w = Window.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = (timeline.withColumn("latest_ingested_at", F.max("ingested_at").over(w))
-              .where(F.col("kind") == 1)
-              .select("run_id", F.col("t").alias("as_of"), "latest_ingested_at"))
+    arrivals = (raw.where(F.col("ingested_at").isNotNull())
+                .select("ingested_at", utc_date("ingested_at").alias("_day")).distinct())
+    clocks = runs.select("run_id", "as_of", utc_date("as_of").alias("_day"))
+    calendar = (arrivals.groupBy("_day").agg(F.max("ingested_at").alias("_day_max"))
+                .unionByName(clocks.select("_day", F.lit(None).cast("timestamp")
+                                           .alias("_day_max")))
+                .groupBy("_day").agg(F.max("_day_max").alias("_day_max")))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = calendar.select("_day", F.max("_day_max").over(before).alias("_earlier"))
+    same_day = (clocks.join(arrivals, ["_day"], "inner")
+                .where(F.col("ingested_at") <= F.col("as_of"))
+                .groupBy("run_id").agg(F.max("ingested_at").alias("_same_day")))
+    latest = (clocks.join(earlier, ["_day"], "left").join(same_day, ["run_id"], "left")
+              .select("run_id", "as_of",
+                      F.greatest("_earlier", "_same_day").alias("latest_ingested_at")))
     age = hours_between("as_of", "latest_ingested_at")
     return latest.select("run_id", "as_of", "latest_ingested_at", age.alias("age_hours"),
                          freshness_grade(age, warn_hours, error_hours).alias("freshness"))

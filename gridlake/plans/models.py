@@ -97,7 +97,8 @@ def device_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
 def building_energy_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Daily building KPIs from the hourly table and the daily quality view, stored by date."""
     builder = ModelBuilder(spark, Workspace(spark, "building_energy_kpis"))
-    staged = full_staging(spark, folder)
+    # Two models read staging, so it is stored once instead of deduplicated twice.
+    staged = builder.staging(full_staging(spark, folder))
     hourly = builder.hourly(staged)
     return builder.kpis(hourly, builder.daily_quality(staged))
 

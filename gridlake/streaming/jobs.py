@@ -223,18 +223,26 @@ def late_row_drops(raw: DataFrame, delay_hours: float = 48) -> DataFrame:
     The stream is raw in arrival order, one micro-batch per arrival time.
     The watermark before a micro-batch is the newest event time of all
     earlier micro-batches minus the delay. Raw is reduced to one row per
-    arrival time (its newest event time), a running maximum over that short
-    timeline gives each arrival its watermark, and rows are then compared
-    with their own batch's watermark.
+    arrival time with its newest event time; the running maximum is taken
+    in two levels, over a one-row-per-day calendar of arrival days and
+    inside each day, so no step sees more than one day of arrivals or one
+    row per day. Rows are then compared with their own batch's watermark.
     """
-    per_arrival = raw.groupBy("ingested_at").agg(F.max("timestamp").alias("_newest"))
-    w = (Window.orderBy(F.col("ingested_at").asc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
+    per_arrival = (raw.groupBy("ingested_at").agg(F.max("timestamp").alias("_newest"))
+                   .withColumn("_day", utc_date("ingested_at")))
+    per_day = per_arrival.groupBy("_day").agg(F.max("_newest").alias("_day_newest"))
+    earlier_days = Window.orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = per_day.select(F.col("_day").alias("_carried_day"),
+                             F.max("_day_newest").over(earlier_days).alias("_before"))
+    in_day = (Window.partitionBy("_day").orderBy(F.col("ingested_at").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
     micros = int(delay_hours * 3_600_000_000)
-    marks = per_arrival.select(
-        F.col("ingested_at").alias("_arrival"),
-        F.timestamp_micros(F.unix_micros(F.max("_newest").over(w)) - F.lit(micros))
-        .alias("_watermark"))
+    newest_before = F.greatest(F.col("_before"), F.max("_newest").over(in_day))
+    marks = (per_arrival.join(carried, F.col("_day").eqNullSafe(F.col("_carried_day")), "left")
+             .select(F.col("ingested_at").alias("_arrival"),
+                     F.timestamp_micros(F.unix_micros(newest_before) - F.lit(micros))
+                     .alias("_watermark")))
     joined = raw.join(marks, F.col("ingested_at").eqNullSafe(F.col("_arrival")), "inner")
     return (joined.where(F.col("timestamp") < F.col("_watermark"))
             .select(*RAW_COLUMNS))
