@@ -162,7 +162,7 @@ def approx_devices_per_building_day(staged: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("device_id", rsd).cast("double").alias("approx_devices")))
 
 
-def approx_energy_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_energy_quantiles(staged: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per device: count and approximate 50th, 95th and 99th percentiles of valid energy.
 
     ``percentile_approx`` returns actual readings with rank error at most
