@@ -136,18 +136,28 @@ def stage_micro_batch(spark: SparkSession, batch: DataFrame, replay: StagingRepl
             F.col("ingestion_batch_id") == F.lit(batch_id))})
 
 
-def stream_stage_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings streamed into an initially empty staging table, one batch id at a time."""
-    ws = Workspace(spark, "stream_stage_upsert")
+def stage_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
+    """Stream raw files under ``raw_path`` into the staging table of ``ws``.
+
+    Rerunning with the same ``ws`` resumes: the stream checkpoint skips
+    delivered files and the run log skips completed batch ids.
+    """
     target_path = ws.path("staging")
-    create_staging_table(spark, spark.createDataFrame([], STAGING_SCHEMA), target_path)
+    if not path_exists(spark, target_path):
+        create_staging_table(spark, spark.createDataFrame([], STAGING_SCHEMA), target_path)
     replay = StagingReplay(spark, target_path, ws.path("_runs"), lambda run: run["rows"])
-    stream = stream_parquet(spark, TableFolder(spark, folder).path("meter_readings"), RAW_SCHEMA)
+    stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
     run_available(stream, lambda df, _id: stage_micro_batch(spark, df, replay),
                   ws.path("_checkpoint"))
     return read_table(spark, target_path, STAGING_SCHEMA)
 
 
+def stream_stage_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings streamed into an initially empty staging table, one batch id at a time."""
+    ws = Workspace(spark, "stream_stage_upsert")
+    return stage_stream(spark, TableFolder(spark, folder).path("meter_readings"), ws)
+
+
 def ingest_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ws: Workspace) -> None:
     """Load one micro-batch of delivered lines, exactly once per stream batch id."""
     log = RunLog(spark, ws.path("_loads"))
@@ -158,11 +168,12 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ws:
     log.record(key, "completed")
 
 
-def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered landing files ingested as they appear; returns the rows appended to raw."""
-    ws = Workspace(spark, "stream_ingest_landing")
-    stream = stream_parquet(spark, TableFolder(spark, folder).path("landing_lines"),
-                            LANDING_SCHEMA)
+def ingest_stream(spark: SparkSession, lines_path: str, ws: Workspace) -> DataFrame:
+    """Stream delivered-line files under ``lines_path`` into the raw table of ``ws``.
+
+    Rerunning with the same ``ws`` resumes without loading a delivery twice.
+    """
+    stream = stream_parquet(spark, lines_path, LANDING_SCHEMA)
     run_available(stream, lambda df, bid: ingest_micro_batch(spark, df, bid, ws),
                   ws.path("_checkpoint"))
     if not path_exists(spark, ws.path("raw")):
@@ -170,6 +181,12 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_raw(spark, ws.path("raw"))
 
 
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered landing files ingested as they appear; returns the rows appended to raw."""
+    ws = Workspace(spark, "stream_ingest_landing")
+    return ingest_stream(spark, TableFolder(spark, folder).path("landing_lines"), ws)
+
+
 def snapshot_micro_batch(spark: SparkSession, batch: DataFrame, store: HistoryStore,
                          latest_path: str) -> None:
     """Merge device statuses into the history, one arrival batch of the micro-batch at a time.

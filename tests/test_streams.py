@@ -53,3 +53,20 @@ def test_stream_status_snapshot_keeps_one_open_version(spark, sf001):
     opened = history.where(F.col("valid_to").isNull()).groupBy("device_id").count()
     assert opened.where("count > 1").count() == 0
     assert history.groupBy("device_id", "valid_from").count().where("count > 1").count() == 0
+
+
+def test_restarted_streams_neither_lose_nor_repeat(spark, sf001):
+    from gridlake.session import Workspace
+
+    tables = TableFolder(spark, sf001)
+    ws = Workspace(spark, "test_stream_restart")
+    first = streams.ingest_stream(spark, tables.path("landing_lines"), ws)
+    count = first.count()
+    again = streams.ingest_stream(spark, tables.path("landing_lines"), ws)
+    assert again.count() == count
+
+    ws2 = Workspace(spark, "test_stream_restart_staging")
+    staged = streams.stage_stream(spark, tables.path("meter_readings"), ws2)
+    rows = sorted(map(tuple, staged.collect()), key=str)
+    again = streams.stage_stream(spark, tables.path("meter_readings"), ws2)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
