@@ -66,7 +66,10 @@ def land_files(lines: DataFrame, landing_root: str, prefix: str = BATCH_FILE_PRE
     """
     once = lines.dropDuplicates(["source_file", "line_no"])
     out = once.select("line", "line_no", "source_file", *landing_layout("source_file", prefix))
-    (out.sortWithinPartitions("year", "month", "ingestion_batch_id", "source_file", "line_no")
+    keys = ["year", "month", "ingestion_batch_id", "source_file", "line_no"]
+    # Range-partitioned on the folder keys and line number: each task writes one
+    # contiguous stretch of lines, so a file's copy is a few parts in line order.
+    (out.repartitionByRange(*keys).sortWithinPartitions(*keys)
         .drop("line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -87,8 +90,10 @@ def append_raw(rows: DataFrame, raw_path: str) -> int:
     """
     appended = Observation("raw_append")
     out = rows.select(*RAW_COLUMNS, utc_date("timestamp").alias("event_date"))
-    out = out.observe(appended, F.count(F.lit(1)).alias("rows"))
-    (out.sortWithinPartitions("event_date", "building_id", "device_id", "status")
+    keys = ["event_date", "building_id", "device_id", "status"]
+    # Observed after the range exchange, so the sampling pass is not counted.
+    laid_out = out.repartitionByRange(*keys).observe(appended, F.count(F.lit(1)).alias("rows"))
+    (laid_out.sortWithinPartitions(*keys)
         .write.mode("append").partitionBy("event_date").parquet(raw_path))
     return int(appended.get["rows"])
 
