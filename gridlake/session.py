@@ -41,17 +41,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for persisted intermediates, from ``spark.checkpoint.dir``.
 
     A cluster must name it. A local-mode session without one (a single
-    machine, as in tests) gets a fresh temporary folder, set on the session.
+    machine, as in tests) gets a fresh temporary folder as its checkpoint
+    folder (the setting itself is fixed once the session runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="gridlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

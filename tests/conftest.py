@@ -23,11 +23,9 @@ def spark():
     session = build_session(
         "gridlake-tests", master="local[*]",
         extra={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="gridlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridlake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
