@@ -76,14 +76,23 @@ def keep_first_arrival(spark: SparkSession, batch: DataFrame, state_path: str) -
                          ["building_id", "device_id"])
 
 
-def stream_first_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming deduplication keeping each reading's first arrival; returns the kept rows."""
-    ws = Workspace(spark, "stream_first_arrival_dedup")
+def first_arrival_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
+    """Stream raw files under ``raw_path`` into the first-arrival table of ``ws``.
+
+    Rerunning with the same ``ws`` resumes: seen keys live in the table and
+    delivered files in the stream checkpoint.
+    """
     state_path = ws.path("first_arrivals")
-    stream = stream_parquet(spark, TableFolder(spark, folder).path("meter_readings"), RAW_SCHEMA)
+    stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
     run_available(stream, lambda df, _id: keep_first_arrival(spark, df, state_path),
                   ws.path("_checkpoint"))
-    return read_table(spark, state_path, RAW_STATE_SCHEMA).select(*RAW_COLUMNS)
+    return _read_or_empty(spark, state_path, RAW_STATE_SCHEMA).select(*RAW_COLUMNS)
+
+
+def stream_first_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming deduplication keeping each reading's first arrival; returns the kept rows."""
+    ws = Workspace(spark, "stream_first_arrival_dedup")
+    return first_arrival_stream(spark, TableFolder(spark, folder).path("meter_readings"), ws)
 
 
 def update_hourly(spark: SparkSession, batch: DataFrame, state_path: str,
@@ -112,16 +121,24 @@ def update_hourly(spark: SparkSession, batch: DataFrame, state_path: str,
                          [d for d in dates if d is not None and d not in set(written)])
 
 
-def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    """Device hourly energy maintained from the raw stream, corrected by later copies."""
-    ws = Workspace(spark, "stream_hourly_energy")
+def hourly_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
+    """Stream raw files under ``raw_path`` into the hourly table of ``ws``.
+
+    Rerunning with the same ``ws`` resumes from the stored readings and hours.
+    """
     state_path, hourly_path = ws.path("latest_readings"), ws.path("device_hourly_energy")
-    stream = stream_parquet(spark, TableFolder(spark, folder).path("meter_readings"), RAW_SCHEMA)
+    stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
     run_available(stream, lambda df, _id: update_hourly(spark, df, state_path, hourly_path),
                   ws.path("_checkpoint"))
     return _read_or_empty(spark, hourly_path, HOURLY_SCHEMA)
 
 
+def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Device hourly energy maintained from the raw stream, corrected by later copies."""
+    ws = Workspace(spark, "stream_hourly_energy")
+    return hourly_stream(spark, TableFolder(spark, folder).path("meter_readings"), ws)
+
+
 def stage_micro_batch(spark: SparkSession, batch: DataFrame, replay: StagingReplay) -> None:
     """Apply a micro-batch as one staging run per ingestion batch id, in ascending order.
 

@@ -70,3 +70,18 @@ def test_restarted_streams_neither_lose_nor_repeat(spark, sf001):
     rows = sorted(map(tuple, staged.collect()), key=str)
     again = streams.stage_stream(spark, tables.path("meter_readings"), ws2)
     assert sorted(map(tuple, again.collect()), key=str) == rows
+
+
+def test_restarted_stateful_streams_keep_their_state(spark, sf001):
+    from gridlake.session import Workspace
+
+    raw_path = TableFolder(spark, sf001).path("meter_readings")
+    ws = Workspace(spark, "test_restart_first_arrival")
+    kept = sorted(map(tuple, streams.first_arrival_stream(spark, raw_path, ws).collect()), key=str)
+    again = streams.first_arrival_stream(spark, raw_path, ws)
+    assert sorted(map(tuple, again.collect()), key=str) == kept
+
+    ws2 = Workspace(spark, "test_restart_hourly")
+    hours = sorted(map(tuple, streams.hourly_stream(spark, raw_path, ws2).collect()), key=str)
+    again = streams.hourly_stream(spark, raw_path, ws2)
+    assert sorted(map(tuple, again.collect()), key=str) == hours
