@@ -21,6 +21,7 @@ from gridlake.operators.incremental import (
     read_mark,
     reprocess_window,
     schema_changes,
+    source_summary,
     stage_incremental,
     sync_schema,
     ts_literal,
@@ -70,11 +71,15 @@ def seeded_target(spark: SparkSession, folder: str, ws: Workspace) -> str:
 
 
 def stage_readings_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental run into the existing staging table; returns the whole new table."""
+    """Incremental run into the existing staging table; returns the whole new table.
+
+    The existing table is read-only here, so the rewritten partitions are
+    stored in this run's folder and the others are read where they are.
+    """
+    tables = TableFolder(spark, folder)
     ws = Workspace(spark, "stage_readings_incremental")
-    target_path = seeded_target(spark, folder, ws)
-    run_incremental(spark, TableFolder(spark, folder).meter_readings(), target_path)
-    return read_table(spark, target_path, STAGING_SCHEMA)
+    return stage_over_base(spark, tables.meter_readings(), tables.staged_readings(),
+                           ws.path("staging"))
 
 
 def incremental_result(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +88,32 @@ def incremental_result(spark: SparkSession, folder: str) -> DataFrame:
     return stage_incremental(tables.meter_readings(), tables.staged_readings())
 
 
+def stage_over_base(spark: SparkSession, raw: DataFrame, base: DataFrame, layer_path: str,
+                    lookback_hours: float = LOOKBACK_HOURS) -> DataFrame:
+    """Incremental run against a staging table that must not be written (a read-only base).
+
+    Only the touched date partitions are merged and stored under
+    ``layer_path``; the new table is those partitions plus the base's other
+    partitions, read from the base's own files. Nothing is copied that the
+    run does not change.
+    """
+    base = base.select(*STAGING_COLUMNS)
+    source, _ = incremental_source(raw, base, lookback_hours)
+    source = materialize(source)
+    dates = source_summary(source)["dates"]
+    undated = base.where(F.col("event_date").isNull())
+    if None not in dates and undated.join(source.select("event_sk"), ["event_sk"],
+                                          "left_semi").limit(1).count() > 0:
+        dates.append(None)
+    if not dates:
+        return base
+    touched = date_filter(dates)
+    merged = merge_upsert(base.where(touched), source)
+    overwrite_partitions(merged, layer_path, PARTITION, CLUSTER)
+    return read_table(spark, layer_path, STAGING_SCHEMA).unionByName(
+        base.where(~F.coalesce(touched, F.lit(False))))
+
+
 def staging_high_water_mark(spark: SparkSession, folder: str,
                             lookback_hours: float = LOOKBACK_HOURS) -> DataFrame:
     """The staging table's newest event time (epoch when none) and the reprocessing cutoff."""
