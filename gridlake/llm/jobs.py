@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import archive, contamination, markov, pieces, quality, secrets, simhash, urls
+from gridlake.llm import archive, contamination, markov, phrases, pieces, quality, secrets, simhash, suffixes, urls
 from gridlake.session import shared_root
 
 #: Host, start of the path, and what becomes of matching pages.
@@ -49,6 +49,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.scan_secrets(_table(spark, folder, "documents")).drop("redacted")
 
 
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred earlier."""
+    return suffixes.remove_repeated_strings(_table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    return phrases.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents")).drop("text_hash")
