@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.session import materialize
+from gridlake.llm.storage import store
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     executor costs one round at most; it ends when a round changes nothing,
     after about as many rounds as the logarithm of the longest chain.
     """
-    links = materialize(pairs.where("a <> b").select(
+    links = store(pairs.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
@@ -39,4 +39,4 @@ def component_labels(pairs: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(
                 links.select(F.col("b").alias("node"), F.col("b").alias("label"))).distinct()
         before = state
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))

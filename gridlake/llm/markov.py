@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.session import materialize
+from gridlake.llm.storage import store
 
 END = ""  # no word is empty, so this can stand for the end of a text
 SMOOTHING = 0.1
@@ -237,9 +237,9 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 6, frequent: int
     by a join, so the vocabulary has no bound and no word is left out.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    counts = materialize(count_words(texts.where(~_is_held_out(F.col("doc_id")))))
+    counts = store(count_words(texts.where(~_is_held_out(F.col("doc_id")))))
     words = frequent_words(counts, frequent)
-    coded = materialize(encode_texts(texts, words, symbols))
+    coded = store(encode_texts(texts, words, symbols))
     model = first_model(symbol_classes(words, symbols)[1] + 1, states, seed)
     for _ in range(rounds):
         model = improve(coded, model)

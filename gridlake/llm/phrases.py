@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm import repeats
-from gridlake.session import materialize
+from gridlake.llm.storage import store
 
 
 def word_numbers(text: bytes) -> np.ndarray:
@@ -51,7 +51,7 @@ def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
                 seeds, phrases, rows = [], [], []
                 for row, text in enumerate(batch.column(2).to_pylist()):
                     units = rule.units(text)
-                    seed, _, _, place, _ = repeats.occurrence_columns(units, None, rule)
+                    seed, _, place = repeats.occurrence_columns(units, None, rule)
                     seed, once = np.unique(seed, return_index=True)
                     seeds.append(seed)
                     rows.append(np.full(len(seed), row))
@@ -81,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     """
     rule = repeats.Rule(word_numbers, window, phrase, within_text=False)
     texts = repeats.keyed(docs, id_col, text_col)
-    phrases = materialize(recurring_phrases(texts, rule))
+    phrases = store(recurring_phrases(texts, rule))
     shards = -(-phrases.count() // shard)
     found = None
     for number in range(shards):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.session import materialize
+from gridlake.llm.storage import store
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -83,11 +83,11 @@ def context_ends(places: np.ndarray, n: int, rule: Rule) -> tuple[np.ndarray, np
 
 
 def occurrence_columns(units: np.ndarray, places: np.ndarray | None, rule: Rule) -> tuple[np.ndarray, ...]:
-    """Phrase hash, context hash, start, place and end of a text's anchors, or of given places."""
+    """Phrase hash, context hash and place of a text's anchors, or of given places."""
     n = len(units)
     if n < rule.window:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none, none
+        return none, none, none
     sums = Sums(units)
     if places is None:
         at = np.arange(n - rule.phrase + 1)
@@ -95,10 +95,10 @@ def occurrence_columns(units: np.ndarray, places: np.ndarray | None, rule: Rule)
     starts, ends = context_ends(places, n, rule)
     shape = (places - starts).astype(np.uint64) * np.uint64(1 << 32) + (ends - places).astype(np.uint64)
     seeds = sums.of(places, places + rule.phrase)
-    return seeds.view(np.int64), mix(sums.of(starts, ends) + mix(shape)).view(np.int64), starts, places, ends
+    return seeds.view(np.int64), mix(sums.of(starts, ends) + mix(shape)).view(np.int64), places
 
 
-OCCURRENCE = "seed bigint, context bigint, text_hash bigint, begin int, place int, finish int"
+OCCURRENCE = "seed bigint, context bigint, text_hash bigint, place int"
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -118,12 +118,11 @@ def find_occurrences(texts: DataFrame, rule: Rule, locate: Callable[[np.ndarray]
                 units = [rule.units(text) for text in batch.column(2).to_pylist()]
                 found = [occurrence_columns(u, locate(u) if locate else None, rule) for u in units]
                 sizes = np.array([len(f[0]) for f in found])
-                seed, context, start, place, end = (np.concatenate(c) for c in zip(*found))
+                seed, context, place = (np.concatenate(c) for c in zip(*found))
                 row = pa.array(np.repeat(np.arange(len(units)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(row), pa.array(seed), pa.array(context), batch.column(1).take(row),
-                     *(pa.array(x.astype(np.int32)) for x in (start, place, end))],
-                    ["doc_id", "seed", "context", "text_hash", "begin", "place", "finish"])
+                     pa.array(place.astype(np.int32))], ["doc_id", "seed", "context", "text_hash", "place"])
 
     return texts.mapInArrow(run, f"doc_id {id_field.dataType.simpleString()}, {OCCURRENCE}")
 
@@ -197,7 +196,7 @@ def settle_edges(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Call
                      pa.array(at), pa.array(left), pa.array(right), units],
                     ["doc_id", "text_hash", "seed", "place", "lefts", "rights", "units"])
 
-    matched = texts.dropDuplicates(["doc_id", "text_hash"]).alias("t").join(
+    matched = texts.alias("t").join(
         wanted.alias("w"), F.expr("t.doc_id <=> w.doc_id and t.text_hash = w.text_hash")).select("t.*", "w.places")
     contexts = matched.mapInArrow(
         cut_out, f"doc_id {id_type}, text_hash bigint, seed bigint, place int, lefts int, rights int, units binary")
@@ -207,6 +206,9 @@ def settle_edges(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Call
         held: list[pa.RecordBatch] = []
 
         def settle(table: pa.Table) -> pa.RecordBatch:
+            places = np.stack([table[c].to_numpy() for c in ("seed", "document", "text_hash", "place")])
+            repeated_row = (places[:, 1:] == places[:, :-1]).all(0)
+            table = table.filter(pa.array(np.concatenate([[True], ~repeated_row]))).combine_chunks()
             seeds, documents, places, lefts, rights = (
                 table[c].to_numpy() for c in ("seed", "document", "place", "lefts", "rights"))
             units = np.frombuffer(b"".join(table["units"].to_pylist()), dtype=kind).reshape(table.num_rows, width)
@@ -237,26 +239,31 @@ def settle_edges(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Call
 
 
 def repeated_stretches(found: DataFrame, texts: DataFrame, rule: Rule, numbering: Callable = window_hashes) -> DataFrame:
-    """Every repeated stretch of the texts, possibly overlapping, from their ``find_occurrences``."""
+    """Every repeated stretch of the texts, from their ``find_occurrences``.
+
+    Stretches may overlap, and ``finish`` may lie behind the end of a text.
+    """
     spot = F.struct("doc_id", "text_hash", "place")
     same, phrase = Window.partitionBy("seed", "context"), Window.partitionBy("seed")
-    judged = materialize(found.repartition("seed").select(
+    judged = store(found.repartition("seed").select(
         "*", F.min(spot).over(same).alias("first"), F.min("context").over(phrase).alias("low"),
         F.max("context").over(phrase).alias("high"), F.count("*").over(phrase).alias("n"),
     ).where("n > 1").select(
-        "doc_id", "text_hash", "seed", "begin", "place", "finish", (F.col("low") != F.col("high")).alias("differs"),
+        "doc_id", "text_hash", "seed", "place", (F.col("low") != F.col("high")).alias("differs"),
         (~spot.eqNullSafe(F.col("first"))).alias("later"),
         (~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).alias("elsewhere")))
     settled = F.col("later") if rule.within_text else F.col("elsewhere")
     edges = judged.where(~settled & F.col("differs"))
-    return judged.where(settled).select("doc_id", "text_hash", "begin", "finish").unionAll(
-        settle_edges(edges, texts, rule, numbering))
+    whole = judged.where(settled).select(
+        "doc_id", "text_hash", F.greatest(F.col("place") + rule.phrase - rule.window, F.lit(0)).alias("begin"),
+        (F.col("place") + rule.window).alias("finish"))
+    return whole.unionAll(settle_edges(edges, texts, rule, numbering))
 
 
-def merged(stretches: list[dict]) -> list[tuple[int, int]]:
-    """Overlapping and touching stretches joined."""
+def merged(stretches: list[dict], n: int) -> list[tuple[int, int]]:
+    """Overlapping and touching stretches of a text of ``n`` units joined."""
     out: list[tuple[int, int]] = []
-    for begin, finish in sorted((s["begin"], s["finish"]) for s in stretches or ()):
+    for begin, finish in sorted((s["begin"], min(s["finish"], n)) for s in stretches or ()):
         if out and begin <= out[-1][1]:
             out[-1] = out[-1][0], max(finish, out[-1][1])
         else:
@@ -268,14 +275,15 @@ def remove_stretches(texts: DataFrame, stretches: DataFrame, split: Callable[[by
                      joint: bytes) -> DataFrame:
     """One row per text: ``doc_id``, ``n_units``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes)."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    cuts = stretches.groupBy("doc_id", "text_hash").agg(
+    cuts = store(stretches).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("begin", "finish")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                units, spans, parts, at = split(text), merged(found), [], 0
+                units, parts, at = split(text), [], 0
+                spans = merged(found, len(units))
                 for begin, finish in [*spans, (len(units), len(units))]:
                     if begin > at:
                         part = units[at:begin]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.components import component_labels
-from gridlake.session import materialize
+from gridlake.llm.storage import store
 
 SEED = 42
 
@@ -138,10 +138,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     is linked like any other. Rows without an id belong to groups but never
     name one; a group without any id has a null ``component_id``.
     """
-    hashed = materialize(fingerprint_texts(docs, shingle_words, id_col, text_col))
-    prints = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    hashed = store(fingerprint_texts(docs, shingle_words, id_col, text_col))
+    prints = store(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     labels = component_labels(similar_fingerprints(prints, max_bits))
-    members = materialize(prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
+    members = store(prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "least_id", F.coalesce("label", "fingerprint").alias("label")))
     groups = members.groupBy("label").agg(F.min("least_id").alias("component_id"))
     found = members.join(groups, "label").select("fingerprint", "component_id")
