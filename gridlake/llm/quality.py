@@ -93,9 +93,12 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.3, text_col: str = "text")
     are not kept, and neither are texts that lose more than ``max_lost``. Columns of
     these names are replaced, all others stay. A null text is never kept.
     """
+    # The verdict comes out of a generator of one row: a filter on it then stays behind the statistics
+    # instead of repeating their nested expressions beneath each other.
+    docs = docs.drop("kept")
     text = F.coalesce(F.col(text_col), F.lit(""))
     good = F.filter(F.split(text, "\n"), lambda line: ~line_fails(line))
     return text_statistics(docs, text_col).withColumn("clean_text", F.array_join(good, "\n")).withColumns({
         "lost_share": F.coalesce(1 - F.length("clean_text") / F.nullif(F.length(text), F.lit(0)), F.lit(0.0)),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-    }).withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
+    }).select("*", F.explode(F.array(~F.col("base_failed") & (F.col("lost_share") <= max_lost))).alias("kept"))
