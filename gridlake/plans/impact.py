@@ -32,8 +32,8 @@ def pending_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _differs(old: Column, new: Column, rel: float = 1e-9) -> Column:
-    """NULL-safe difference; numbers differ when their relative gap exceeds ``rel``."""
-    gap = F.abs(old - new) > F.lit(rel) * F.greatest(F.abs(old), F.abs(new))
+    """NULL-safe difference; numbers differ when their relative gap exceeds ``rel`` (0: exactly)."""
+    gap = (F.abs(old - new) > F.lit(rel) * F.greatest(F.abs(old), F.abs(new))) if rel else old != new
     return F.when(old.isNull() & new.isNull(), F.lit(False)).when(
         old.isNull() | new.isNull(), F.lit(True)).otherwise(gap)
 
@@ -48,7 +48,8 @@ def kpi_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     joined = o.join(n, cond, "full_outer")
     changed = None
     for c in KPI_VALUES:
-        term = _differs(F.col(f"o_{c}"), F.col(f"n_{c}"))
+        exact = old.schema[c].dataType.typeName() in ("integer", "long")
+        term = _differs(F.col(f"o_{c}"), F.col(f"n_{c}"), 0.0 if exact else 1e-9)
         changed = term if changed is None else (changed | term)
     change = (F.when(F.col("_o").isNull(), F.lit("added"))
               .when(F.col("_n").isNull(), F.lit("removed"))

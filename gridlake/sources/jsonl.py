@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from gridlake.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -22,9 +22,22 @@ JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
+DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
 _PARSE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
+def _has_type(path: str, data_type: T.DataType) -> Column:
+    """Whether the value at ``path`` of ``_variant`` is missing, null or of the field's own JSON type."""
+    kind = F.coalesce(F.schema_of_variant(F.try_variant_get("_variant", path, "variant")), F.lit("VOID"))
+    if isinstance(data_type, T.DoubleType):
+        return kind.rlike(r"^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    if isinstance(data_type, T.TimestampType):
+        text = F.try_variant_get("_variant", path, "string")
+        return (kind == "VOID") | ((kind == "STRING") & text.rlike(DATE_TIME))
+    return kind.isin("VOID", "STRING")
+
+
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse each line into a ``record`` struct of the ten raw fields and mark it valid.
 
@@ -35,15 +48,18 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     in the JVM, line by line inside each task; no line leaves its task.
     """
     parsed = F.from_json(F.col(line_col), _PARSE_SCHEMA, JSON_OPTIONS)
-    text = F.trim(F.col(line_col))
-    is_object = text.startswith("{") & text.endswith("}")
-    out = lines.withColumn("_parsed", parsed)
-    valid = (F.col(line_col).isNotNull() & is_object & F.col("_parsed").isNotNull()
-             & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull())
+    # In brackets, a second value or text behind the object shows up as more or broken JSON.
+    variant = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    out = lines.withColumns({"_parsed": parsed, "_variant": variant})
+    valid = (F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+             & (F.size(F.try_variant_get("_variant", "$", "array<variant>")) == 1)
+             & F.schema_of_variant(F.try_variant_get("_variant", "$[0]", "variant")).startswith("OBJECT"))
+    for field in RAW_SCHEMA.fields:
+        valid &= _has_type(f"$[0].{field.name}", field.dataType)
     out = out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
     record = F.struct(*[F.when(F.col("is_valid"), F.col(f"_parsed.{c}")).alias(c)
                         for c in RAW_COLUMNS])
-    return out.withColumn("record", record).drop("_parsed")
+    return out.withColumn("record", record).drop("_parsed", "_variant")
 
 
 def read_jsonl(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFrame:

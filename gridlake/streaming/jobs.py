@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from gridlake.functions.keys import event_key
 from gridlake.functions.time import utc_date
 from gridlake.operators import history as history_ops
 from gridlake.operators import rollups
@@ -18,7 +21,7 @@ from gridlake.operators.staging import (
 )
 from gridlake.plans.history import HistoryStore, create_history
 from gridlake.plans.history import snapshot as history_snapshot
-from gridlake.plans.replay import RunLog, StagingReplay
+from gridlake.plans.replay import StagingReplay
 from gridlake.plans.staging import create_staging_table
 from gridlake.schemas import (
     HOURLY_SCHEMA,
@@ -36,7 +39,7 @@ from gridlake.sources.tables import (
     path_exists,
     read_table,
 )
-from gridlake.streaming.sources import run_available, stream_parquet
+from gridlake.streaming.sources import Arrivals, run_available, stream_parquet
 
 RAW_STATE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 T_LATEST = T.StructType([
@@ -139,33 +142,57 @@ def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_stream(spark, TableFolder(spark, folder).path("meter_readings"), ws)
 
 
-def stage_micro_batch(spark: SparkSession, batch: DataFrame, replay: StagingReplay) -> None:
-    """Apply a micro-batch as one staging run per ingestion batch id, in ascending order.
+def _without_older_copies(spark: SparkSession, rows: DataFrame, target_path: str) -> DataFrame:
+    """Raw rows except those whose reading is already staged from a later arrival."""
+    staged = read_table(spark, target_path, STAGING_SCHEMA).select(
+        F.col("event_sk").alias("_staged"), F.col("ingested_at").alias("_arrived"))
+    keyed = rows.withColumn("_key", event_key())
+    return keyed.join(staged, (F.col("_key") == F.col("_staged")) & (F.col("_arrived") > F.col("ingested_at")),
+                      "left_anti").drop("_key")
 
-    Batch ids already completed in the run log are skipped, so a micro-batch
-    replayed after a restart changes nothing.
-    """
-    rows = materialize(batch)
-    ids = sorted(r[0] for r in rows.select("ingestion_batch_id").distinct().collect()
-                 if r[0] is not None)
-    for batch_id in ids:
-        replay.apply({"run_key": batch_id, "rows": rows.where(
-            F.col("ingestion_batch_id") == F.lit(batch_id))})
+
+def _batch_ids(rows: DataFrame) -> list:
+    """Distinct ingestion batch ids in ascending order, a missing one first."""
+    return sorted((r[0] for r in rows.select("ingestion_batch_id").distinct().collect()), key=lambda i: i or "")
 
 
-def stage_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
+def stage_arrivals(spark: SparkSession, arrivals: Arrivals, replay: StagingReplay) -> None:
+    """Apply all that has arrived as one staging run per ingestion batch id, in ascending order.
+
+    A run is recorded with the last part it covers. After a stop, finished runs are
+    skipped; rows that arrive later for a batch already applied make a further run, which leaves
+    newer copies of a reading in place.
+    """
+    rows, newest = arrivals.pending()
+    if rows is None:
+        return
+    applied: dict[str, int] = {}
+    for key in replay.log.completed():
+        batch_id, _, part = key.rpartition("@")
+        applied[batch_id] = max(applied.get(batch_id, -1), int(part))
+    for batch_id in _batch_ids(rows):
+        name = batch_id or "none"
+        part = rows.where(F.col("ingestion_batch_id").eqNullSafe(F.lit(batch_id))
+                          & (F.col("_part") > applied.get(name, -1))).drop("_part")
+        if name in applied:
+            part = _without_older_copies(spark, part, replay.target_path)
+        replay.apply({"run_key": f"{name}@{newest}", "rows": part})
+    arrivals.finish(newest)
+
+
+def stage_stream(spark: SparkSession, raw_path: str, ws: Workspace, files_per_trigger: int = 64) -> DataFrame:
     """Stream raw files under ``raw_path`` into the staging table of ``ws``.
 
     Rerunning with the same ``ws`` resumes: the stream checkpoint skips
-    delivered files and the run log skips completed batch ids.
+    delivered files and the run log skips completed runs.
     """
     target_path = ws.path("staging")
     if not path_exists(spark, target_path):
         create_staging_table(spark, spark.createDataFrame([], STAGING_SCHEMA), target_path)
     replay = StagingReplay(spark, target_path, ws.path("_runs"), lambda run: run["rows"])
-    stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
-    run_available(stream, lambda df, _id: stage_micro_batch(spark, df, replay),
-                  ws.path("_checkpoint"))
+    arrivals = Arrivals(spark, ws, RAW_SCHEMA)
+    arrivals.collect(stream_parquet(spark, raw_path, RAW_SCHEMA, files_per_trigger))
+    stage_arrivals(spark, arrivals, replay)
     return read_table(spark, target_path, STAGING_SCHEMA)
 
 
@@ -175,27 +202,25 @@ def stream_stage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stage_stream(spark, TableFolder(spark, folder).path("meter_readings"), ws)
 
 
-def ingest_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ws: Workspace) -> None:
-    """Load one micro-batch of delivered lines, exactly once per stream batch id."""
-    log = RunLog(spark, ws.path("_loads"))
-    key = f"batch-{batch_id}"
-    if key in log.completed():
-        return
-    landing.ingest(spark, batch, ws.path("raw"), ws.path("landing"))
-    log.record(key, "completed")
-
-
-def ingest_stream(spark: SparkSession, lines_path: str, ws: Workspace) -> DataFrame:
-    """Stream delivered-line files under ``lines_path`` into the raw table of ``ws``.
+def ingest_stream(spark: SparkSession, lines_path: str, ws: Workspace, files_per_trigger: int = 64) -> DataFrame:
+    """Stream delivered-line files under ``lines_path`` into raw rows under ``ws``.
 
-    Rerunning with the same ``ws`` resumes without loading a delivery twice.
+    All lines that have arrived are validated and loaded together, so a bad line
+    rejects its whole delivered file wherever the stream cut it. Each load has a folder of
+    its own and counts only once it is recorded: a load repeated after a
+    stop neither loses nor doubles a delivery.
     """
-    stream = stream_parquet(spark, lines_path, LANDING_SCHEMA)
-    run_available(stream, lambda df, bid: ingest_micro_batch(spark, df, bid, ws),
-                  ws.path("_checkpoint"))
-    if not path_exists(spark, ws.path("raw")):
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return landing.read_raw(spark, ws.path("raw"))
+    arrivals = Arrivals(spark, ws, LANDING_SCHEMA)
+    arrivals.collect(stream_parquet(spark, lines_path, LANDING_SCHEMA, files_per_trigger))
+    lines, newest = arrivals.pending()
+    if lines is not None:
+        attempt = Workspace(spark, f"load-{newest}", root=ws.path("raw"))
+        landing.ingest(spark, lines.drop("_part"), attempt.root, ws.path("landing"))
+        arrivals.log.record(attempt.root.rpartition("/")[2], "completed")
+        arrivals.finish(newest)
+    loads = [k for k in arrivals.log.completed() if k.startswith("load-")]
+    stored = [landing.read_raw(spark, ws.path("raw", k)) for k in sorted(loads) if path_exists(spark, ws.path("raw", k))]
+    return reduce(DataFrame.unionByName, stored, spark.createDataFrame([], RAW_SCHEMA))
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +229,9 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_stream(spark, TableFolder(spark, folder).path("landing_lines"), ws)
 
 
-def snapshot_micro_batch(spark: SparkSession, batch: DataFrame, store: HistoryStore,
-                         latest_path: str) -> None:
-    """Merge device statuses into the history, one arrival batch of the micro-batch at a time.
+def snapshot_arrivals(spark: SparkSession, rows: DataFrame, store: HistoryStore,
+                      latest_path: str) -> None:
+    """Merge device statuses into the history, one ingestion batch of the arrived rows at a time.
 
     Each ingestion batch is staged, folded into the latest reading per device
     seen so far (a device-sized table), and that latest status is merged into
@@ -214,11 +239,8 @@ def snapshot_micro_batch(spark: SparkSession, batch: DataFrame, store: HistorySt
     before the history's newest version are already reflected and are only
     folded into the latest-status table.
     """
-    rows = materialize(batch)
-    ids = sorted(r[0] for r in rows.select("ingestion_batch_id").distinct().collect()
-                 if r[0] is not None)
-    for batch_id in ids:
-        part = rows.where(F.col("ingestion_batch_id") == F.lit(batch_id))
+    for batch_id in _batch_ids(rows):
+        part = rows.where(F.col("ingestion_batch_id").eqNullSafe(F.lit(batch_id)))
         staged = stage_events(part).select(
             "device_id", "building_id", "status_normalized", "event_timestamp",
             "ingested_at", "event_sk")
@@ -245,9 +267,18 @@ def stream_status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "stream_status_snapshot")
     store = HistoryStore(spark, ws.path("status_history"))
     create_history(spark, store, tables.status_history())
-    stream = stream_parquet(spark, tables.path("meter_readings"), RAW_SCHEMA)
-    run_available(stream, lambda df, _id: snapshot_micro_batch(
-        spark, df, store, ws.path("latest_status")), ws.path("_checkpoint"))
+    return status_stream(spark, tables.path("meter_readings"), ws, store)
+
+
+def status_stream(spark: SparkSession, raw_path: str, ws: Workspace, store: HistoryStore,
+                  files_per_trigger: int = 64) -> DataFrame:
+    """Stream raw files under ``raw_path`` into the status history of ``store``."""
+    arrivals = Arrivals(spark, ws, RAW_SCHEMA)
+    arrivals.collect(stream_parquet(spark, raw_path, RAW_SCHEMA, files_per_trigger))
+    rows, newest = arrivals.pending()
+    if rows is not None:
+        snapshot_arrivals(spark, rows.drop("_part"), store, ws.path("latest_status"))
+        arrivals.finish(newest)
     return store.read()
 
 

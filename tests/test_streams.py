@@ -1,10 +1,15 @@
 """Streaming jobs reach the same end state as their batch counterparts."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from gridlake.operators.incremental import stage_incremental
 from gridlake.plans import ingest, models
-from gridlake.schemas import RAW_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
+from gridlake.plans.replay import RunLog
+from gridlake.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from gridlake.session import Workspace
 from gridlake.sources.tables import TableFolder
 from gridlake.streaming import jobs as streams
 
@@ -85,3 +90,46 @@ def test_restarted_stateful_streams_keep_their_state(spark, sf001):
     hours = sorted(map(tuple, streams.hourly_stream(spark, raw_path, ws2).collect()), key=str)
     again = streams.hourly_stream(spark, raw_path, ws2)
     assert sorted(map(tuple, again.collect()), key=str) == hours
+
+
+def _reading(minute, batch="20260210000000", status="online"):
+    at = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    return (batch, f"D1_{minute}", "D1", "B1", at, 1.0, 20.0, status,
+            dt.datetime(2026, 2, 11, tzinfo=dt.timezone.utc), "iot_energy_20260210000000-gw001.jsonl")
+
+
+def test_staging_does_not_depend_on_files(spark, tmp_path):
+    rows = spark.createDataFrame([_reading(m, None if m == 7 else "20260210000000") for m in range(80)], RAW_SCHEMA)
+    rows.repartition(80, "timestamp").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "many"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    for name, trigger in (("one", 64), ("many", 64), ("many", 30)):
+        staged = streams.stage_stream(spark, str(tmp_path / name), Workspace(spark, "files"), trigger)
+        assert staged.select("event_sk").distinct().count() == staged.count() == 80
+
+
+def test_one_bad_line_rejects_a_file_spread_over_the_stream(spark, tmp_path):
+    good = '{"event_id": "e%d", "device_id": "D1", "timestamp": "2026-02-10T00:00:00"}'
+    lines = [("bad.jsonl", i, "not json" if i == 79 else good % i) for i in range(80)] + [("good.jsonl", 0, good % 99)]
+    frame = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
+    frame.repartition(20).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "lines"))
+    ws = Workspace(spark, "spread")
+    loaded = streams.ingest_stream(spark, str(tmp_path / "lines"), ws, 40)
+    assert [r.event_id for r in loaded.collect()] == ["e99"]
+
+
+def test_load_stopped_before_its_record_counts_once(spark, tmp_path, monkeypatch):
+    frame = spark.createDataFrame([("a.jsonl", 1, '{"event_id": "e1"}')], "source_file string, line_no bigint, line string")
+    frame.write.parquet(str(tmp_path / "lines"))
+    ws, record = Workspace(spark, "stopped"), RunLog.record
+
+    def stop(self, key, *rest):
+        if key.startswith("load-"):
+            raise KeyboardInterrupt
+        record(self, key, *rest)
+
+    monkeypatch.setattr(RunLog, "record", stop)
+    with pytest.raises(KeyboardInterrupt):
+        streams.ingest_stream(spark, str(tmp_path / "lines"), ws)
+    monkeypatch.undo()
+    assert streams.ingest_stream(spark, str(tmp_path / "lines"), ws).count() == 1
+    assert streams.ingest_stream(spark, str(tmp_path / "lines"), ws).count() == 1
