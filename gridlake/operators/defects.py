@@ -1,14 +1,14 @@
 """Defect injection: dirty any table repeatably, to test a pipeline against it.
 
 Selection is a pure function of a row's identifying values, the copy number
-(the row's rank among identical copies), the seed and a per-operator salt,
+(the row's rank among rows of one identity), the seed and a per-operator salt,
 hashed with MD5. It therefore repeats under any partitioning or row order,
 and needs no sampling pass: each row decides for itself in its own task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridlake.config import (
     DEFAULT_SEED,
@@ -42,27 +42,21 @@ def unit_hash(salt: str, seed: int, cols: tuple[str, ...], copy_col: str = "_cop
     return bits.cast("double") / F.lit(_TWO_POW_60)
 
 
-COPY_CHUNK = 100_000
-
-
 def with_copy_number(df: DataFrame, cols: tuple[str, ...] = IDENTITY_COLUMNS) -> DataFrame:
-    """Number identical copies of each row 1..k, so copies are selected independently.
+    """Number the copies of each row 1..k, so copies are selected independently.
 
-    Identical rows are interchangeable, so the rows are rebuilt from their
-    counts: a grouping on every column (partially aggregated in each task,
-    so a row repeated millions of times shrinks before the shuffle), then
-    the copies are re-expanded in chunks of ``COPY_CHUNK`` that are spread
-    over tasks. The result holds exactly the input rows, numbered per group.
+    Rows are copies when they agree in ``cols``, whatever their other values. Fully identical rows
+    are counted first (in each task, before the shuffle), then every distinct row takes the
+    numbers after those of the distinct rows before it, and is expanded again.
     """
-    all_cols = list(df.columns)
-    counted = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_k"))
-    chunks = counted.select(*all_cols, "_k", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / F.lit(COPY_CHUNK)).cast("long"))
-    ).alias("_chunk"))
-    spread = chunks.repartition(F.xxhash64(*all_cols, "_chunk"))
-    first = F.col("_chunk") * F.lit(COPY_CHUNK) + 1
-    last = F.least(F.col("_k"), (F.col("_chunk") + 1) * F.lit(COPY_CHUNK))
-    return spread.select(*all_cols, F.explode(F.sequence(first, last)).alias("_copy_no"))
+    if "_copy_no" in df.columns:
+        return df
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
+    others = [c for c in df.columns if c not in cols] or list(cols)
+    before = Window.partitionBy(*cols).orderBy(*others).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_k").over(before), F.lit(0)) + 1
+    return counted.withColumn("_first", first).select(
+        *df.columns, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_k") - 1)).alias("_copy_no"))
 
 
 def inject_duplicates(df: DataFrame, ratio: float = DUPLICATE_RATIO, seed: int = DEFAULT_SEED,
@@ -117,8 +111,14 @@ def inject_late_shift(df: DataFrame, ratio: float = LATE_SHIFT_RATIO,
 
 
 def inject_all_defects(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Duplicates, then nulls, negatives and late shifts, each on the previous output."""
-    out = inject_duplicates(df, seed=seed)
+    """Duplicates, then nulls, negatives and late shifts, each on the previous output.
+
+    Copies are numbered once and keep their number through all steps; an appended copy
+    takes its row's negative number.
+    """
+    numbered = with_copy_number(df)
+    copies = numbered.where(unit_hash("duplicate", seed, IDENTITY_COLUMNS) < DUPLICATE_RATIO)
+    out = numbered.unionByName(copies.withColumn("_copy_no", -F.col("_copy_no")))
     out = inject_null_metrics(out, seed=seed)
     out = inject_negative_energy(out, seed=seed)
     return inject_late_shift(out, seed=seed).select(*RAW_COLUMNS)

@@ -93,3 +93,11 @@ def test_all_defects_repeatable(raw):
     again = _rows(defects.inject_all_defects(raw.repartition(4)))
     assert first == again
     assert sum(first.values()) > raw.count()
+
+
+def test_copies_that_differ_in_energy_get_their_own_numbers(spark):
+    from gridlake.operators.defects import with_copy_number
+
+    rows = spark.sql("select 'e' event_id, 'd' device_id, timestamp'2026-02-01' timestamp, timestamp'2026-02-02' ingested_at, "
+                     "explode(array(1.0D, 2.0D, 2.0D, null)) energy_consumption")
+    assert sorted(r._copy_no for r in with_copy_number(rows).collect()) == [1, 2, 3, 4]
