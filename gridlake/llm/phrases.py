@@ -29,21 +29,31 @@ def word_numbers(text: bytes) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def compile_phrases(phrases: bytes, length: int) -> ahocorasick.Automaton:
-    """An automaton of phrases given as 32-bit word numbers; tasks of one worker share it."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for phrase in np.frombuffer(phrases, dtype=np.int32).reshape(-1, length).tolist():
-        automaton.add_word(tuple(phrase), 1)
+    """An automaton of phrases given as ``short`` words; tasks of one worker share it.
+
+    Two characters stand for a word: the automaton searches a node's branches one by
+    one, so a small alphabet keeps it fast.
+    """
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for start in range(0, len(phrases), 2 * length):
+        automaton.add_word(phrases[start:start + 2 * length].decode("latin-1"), 1)
     automaton.make_automaton()
     return automaton
 
 
-def short(units: np.ndarray) -> np.ndarray:
-    """Word numbers as an automaton takes them; words that clash are told apart later."""
-    return (units >> np.uint64(33)).astype(np.int64)
+def short(units: np.ndarray) -> bytes:
+    """Two bytes per word, as the automata take them; phrases that clash are told apart later."""
+    return (units >> np.uint64(48)).astype("<u2").tobytes()
+
+
+def places(units: np.ndarray, phrases: bytes, length: int) -> np.ndarray:
+    """Where any of the phrases begins in a text."""
+    ends = np.array([end for end, _ in compile_phrases(phrases, length).iter(short(units).decode("latin-1"))], np.int64)
+    return (ends[ends % 2 == 1] + 1) // 2 - length
 
 
 def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
-    """Sampled phrases that occur in more than one document: ``seed`` and ``phrase`` (32-bit word numbers)."""
+    """Sampled phrases that occur in more than one document: ``seed`` and ``phrase`` (its ``short`` words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, 500):
@@ -55,8 +65,8 @@ def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
                     seed, once = np.unique(seed, return_index=True)
                     seeds.append(seed)
                     rows.append(np.full(len(seed), row))
-                    words = short(units).astype(np.int32)
-                    phrases += [words[p:p + rule.phrase].tobytes() for p in place[once].tolist()]
+                    words = short(units)
+                    phrases += [words[2 * p:2 * (p + rule.phrase)] for p in place[once].tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(seeds)),
                      pa.array(phrases, pa.binary())], ["doc_id", "seed", "phrase"])
@@ -87,9 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     for number in range(shards):
         rows = phrases.where(F.pmod("seed", F.lit(shards)) == number).select("phrase").distinct().toArrow()
         keys = b"".join(rows["phrase"].to_pylist())
-        locate = lambda units, keys=keys: np.array(
-            [end + 1 - phrase for end, _ in compile_phrases(keys, phrase).iter(tuple(short(units).tolist()))], np.int64)
-        part = repeats.find_occurrences(texts, rule, locate)
+        part = repeats.find_occurrences(texts, rule, lambda units, keys=keys: places(units, keys, phrase))
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = repeats.find_occurrences(texts.limit(0), rule)
