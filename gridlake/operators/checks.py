@@ -66,9 +66,9 @@ def check_null_ratio(quality: DataFrame, max_ratio: float = MAX_NULL_RATIO) -> D
     return quality.where(F.col("null_ratio") > max_ratio)
 
 
-def check_recent_data(df: DataFrame, as_of: dt.datetime, ts_col: str = "event_timestamp",
+def check_recent_data(df: DataFrame, as_of: dt.datetime | None = None, ts_col: str = "event_timestamp",
                       hours: float = RECENCY_HOURS) -> DataFrame:
-    """One row holding the newest time when it is strictly older than ``as_of`` minus ``hours``."""
+    """One row holding the newest time when it is strictly older than ``as_of`` (default now) minus ``hours``."""
     limit = minus_hours(ts_literal(as_of), hours)
     return (df.agg(F.max(ts_col).alias("latest_event_timestamp"))
             .where(F.col("latest_event_timestamp") < limit))
@@ -103,7 +103,7 @@ def source_freshness(raw: DataFrame, runs: DataFrame, warn_hours: float = FRESHN
                          freshness_grade(age, warn_hours, error_hours).alias("freshness"))
 
 
-def building_freshness(raw: DataFrame, as_of: dt.datetime,
+def building_freshness(raw: DataFrame, as_of: dt.datetime | None = None,
                        warn_hours: float = FRESHNESS_WARN_HOURS,
                        error_hours: float = FRESHNESS_ERROR_HOURS) -> DataFrame:
     """Per building, newest event and arrival known at ``as_of``, graded by arrival age."""
@@ -155,7 +155,7 @@ CHECK_ORDER = [
 ]
 
 
-def run_checks(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.datetime,
+def run_checks(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.datetime | None = None,
                recency_hours: float = RECENCY_HOURS) -> DataFrame:
     """Run the twelve checks and return (check_name, failures, passed), one row per check.
 

@@ -41,7 +41,8 @@ def snapshot_scd2(history: DataFrame, current: DataFrame, as_of: dt.datetime,
     """Merge the current status per key into a type-2 history at ``as_of``.
 
     A key without an open version opens one; a key whose open version has a
-    different status (NULL-safe) closes it at ``as_of`` and opens a new one;
+    different status (NULL-safe) closes it at ``as_of`` and opens a new one,
+    or replaces it when it was itself opened at ``as_of``;
     anything else, and every key absent from ``current``, stays as it is.
     Copies of a history row (same key and ``valid_from``) are kept once.
     """
@@ -58,7 +59,9 @@ def snapshot_scd2(history: DataFrame, current: DataFrame, as_of: dt.datetime,
                             F.lit(None).cast("timestamp").alias("valid_to"))
     closing = changed.where(F.col("_has_open").isNotNull()).select(
         key, F.lit(True).alias("_close"))
+    replaced = F.col("_close") & F.col("valid_to").isNull() & (F.col("valid_from") == as_of_lit)
     kept = (hist.join(closing, [key], "left")
+            .where(~F.coalesce(replaced, F.lit(False)))
             .withColumn("valid_to", F.when(F.col("_close") & F.col("valid_to").isNull(),
                                            as_of_lit).otherwise(F.col("valid_to")))
             .select(*HISTORY_COLUMNS))
@@ -128,7 +131,7 @@ def status_flip_counts(transitions: DataFrame) -> DataFrame:
                  F.count_if(F.col("to_status") == "online").alias("to_online")))
 
 
-def offline_devices(latest: DataFrame, as_of: dt.datetime) -> DataFrame:
+def offline_devices(latest: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Devices whose latest status is not online, with the hours since it was observed."""
     return (latest.where(F.col("device_id").isNotNull()
                          & ~F.col("status_normalized").eqNullSafe(F.lit("online")))

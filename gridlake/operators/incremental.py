@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from gridlake.config import LOOKBACK_HOURS
 from gridlake.operators.staging import stage_events
-from gridlake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from gridlake.schemas import STAGING_CLUSTER, STAGING_COLUMNS, STAGING_SCHEMA
 from gridlake.session import materialize
-from gridlake.sources.tables import overwrite_partitions, read_table
+from gridlake.sources.tables import clear_partitions, overwrite_partitions, read_table
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -44,8 +44,10 @@ def read_mark(df: DataFrame, ts_col: str = "event_timestamp") -> dt.datetime:
     return EPOCH + dt.timedelta(microseconds=int(micros))
 
 
-def ts_literal(value: dt.datetime):
-    """A timestamp literal that is exact in any session time zone."""
+def ts_literal(value: dt.datetime | None):
+    """A timestamp literal that is exact in any session time zone; None is the time of the query."""
+    if value is None:
+        return F.current_timestamp()
     micros = (value - EPOCH) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(int(micros)))
 
@@ -131,8 +133,10 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     # A dynamic overwrite stages its files and swaps partitions only at job
     # commit, after every task has read the partitions it replaces.
     merged = merge_upsert(current, source, key)
-    overwrite_partitions(merged.select(*STAGING_COLUMNS), target_path, [date_col],
-                         ["building_id", "device_id"])
+    emptied = None in dates and merged.where(F.col(date_col).isNull()).isEmpty()
+    overwrite_partitions(merged.select(*STAGING_COLUMNS), target_path, [date_col], STAGING_CLUSTER)
+    if emptied:
+        clear_partitions(spark, target_path, STAGING_SCHEMA, date_col, [None])
     return summary
 
 

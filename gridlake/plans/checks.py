@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import checks as rules
-from gridlake.operators import rollups
+from gridlake.plans.runs import check_models, published_models
 from gridlake.plans.staging import incremental_result, run_as_of
-from gridlake.session import materialize
 from gridlake.sources.tables import TableFolder
 
 
@@ -54,11 +53,6 @@ def building_freshness(spark: SparkSession, folder: str,
 
 def data_quality_checks(spark: SparkSession, folder: str,
                         logical_date: dt.date = dt.date(2026, 2, 27)) -> DataFrame:
-    """The twelve checks after a model build from the incremental staging, one count each."""
+    """The twelve checks over the models published from an incremental run, one count each."""
     run = run_as_of(spark, folder, logical_date)
-    staged = materialize(incremental_result(spark, folder))
-    hourly = rollups.device_hourly_energy(staged)
-    quality = rollups.device_daily_quality(staged)
-    kpis = rollups.building_energy_kpis(hourly, quality)
-    tables = {"staging": staged, "hourly": hourly, "daily_quality": quality, "kpis": kpis}
-    return rules.run_checks(spark, tables, run["as_of"])
+    return check_models(spark, published_models(spark, folder, "data_quality_checks"), run["as_of"])

@@ -16,6 +16,7 @@ from gridlake.schemas import (
     ANOMALY_SCHEMA,
     HOURLY_SCHEMA,
     KPI_SCHEMA,
+    STAGING_CLUSTER,
     STAGING_SCHEMA,
 )
 from gridlake.session import Workspace
@@ -43,7 +44,7 @@ class ModelBuilder:
 
     def staging(self, staged: DataFrame) -> DataFrame:
         return publish_table(self.spark, staged, self.ws.path("staging"), STAGING_SCHEMA,
-                             PARTITION, CLUSTER)
+                             PARTITION, STAGING_CLUSTER)
 
     def hourly(self, staged: DataFrame) -> DataFrame:
         return publish_table(self.spark, rollups.device_hourly_energy(staged),

@@ -30,7 +30,7 @@ from gridlake.operators.incremental import (
 )
 from gridlake.operators.staging import stage_events
 from gridlake.plans.publish import publish_table
-from gridlake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from gridlake.schemas import STAGING_CLUSTER, STAGING_COLUMNS, STAGING_SCHEMA
 from gridlake.session import Workspace, collect_instant, materialize
 from gridlake.sources.tables import (
     TableFolder,
@@ -40,13 +40,12 @@ from gridlake.sources.tables import (
 )
 
 PARTITION = ["event_date"]
-CLUSTER = ["building_id", "device_id"]
 
 
 def create_staging_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a staging table at ``path``, partitioned by event date."""
     return publish_table(spark, rows.select(*STAGING_COLUMNS), path, STAGING_SCHEMA,
-                         PARTITION, CLUSTER)
+                         PARTITION, STAGING_CLUSTER)
 
 
 def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str,
@@ -109,7 +108,7 @@ def stage_over_base(spark: SparkSession, raw: DataFrame, base: DataFrame, layer_
         return base
     touched = date_filter(dates)
     merged = merge_upsert(base.where(touched), source)
-    overwrite_partitions(merged, layer_path, PARTITION, CLUSTER)
+    overwrite_partitions(merged, layer_path, PARTITION, STAGING_CLUSTER)
     return read_table(spark, layer_path, STAGING_SCHEMA).unionByName(
         base.where(~F.coalesce(touched, F.lit(False))))
 
@@ -202,7 +201,7 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, target_path: str,
     rebuilt = materialize(rebuilt.where(in_range))
     dates = [r[0] for r in rebuilt.select("event_date").distinct().collect()]
     if dates:
-        overwrite_partitions(rebuilt.select(*STAGING_COLUMNS), target_path, PARTITION, CLUSTER)
+        overwrite_partitions(rebuilt.select(*STAGING_COLUMNS), target_path, PARTITION, STAGING_CLUSTER)
     wanted = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     clear_partitions(spark, target_path, STAGING_SCHEMA, "event_date",
                      [d for d in wanted if d not in set(dates)])
@@ -210,7 +209,10 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, target_path: str,
         undated = read_table(spark, target_path, STAGING_SCHEMA).where(
             F.col("event_date").isNull())
         kept = materialize(undated.join(rebuilt.select("event_sk"), ["event_sk"], "left_anti"))
-        overwrite_partitions(kept, target_path, PARTITION, CLUSTER)
+        if kept.isEmpty():
+            clear_partitions(spark, target_path, STAGING_SCHEMA, "event_date", [None])
+        else:
+            overwrite_partitions(kept, target_path, PARTITION, STAGING_CLUSTER)
     return dates
 
 
@@ -251,7 +253,7 @@ def sync_and_stage(spark: SparkSession, raw: DataFrame, target_path: str,
     changes = schema_changes(stored_schema(spark, target_path), STAGING_SCHEMA)
     if any(changes.values()):
         synced = materialize(sync_schema(spark.read.parquet(target_path)))
-        overwrite_partitions(synced, target_path, PARTITION, CLUSTER)
+        overwrite_partitions(synced, target_path, PARTITION, STAGING_CLUSTER)
     result = run_incremental(spark, raw, target_path, lookback_hours)
     result["schema_changes"] = changes
     return result

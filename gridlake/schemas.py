@@ -33,6 +33,7 @@ STAGING_SCHEMA = T.StructType([
     T.StructField("had_null_metric", T.BooleanType()),
 ])
 STAGING_COLUMNS = STAGING_SCHEMA.fieldNames()
+STAGING_CLUSTER = ["building_id", "device_id", "status_normalized"]
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("building_id", T.StringType()),

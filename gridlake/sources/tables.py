@@ -40,18 +40,17 @@ class TableFolder:
 
 def _laid_out(df: DataFrame, partition_by: list[str] | None,
               cluster_by: list[str] | None) -> DataFrame:
-    """Range-partition rows on the partition and clustering columns, then sort each task.
+    """Bring each partition's rows together, then sort each task on the clustering columns.
 
-    Each task then holds one contiguous slice of (partition, cluster) keys
-    and writes few files, instead of every task writing a file into every
-    partition folder. Range bounds come from a sample, so a hot building is
-    spread over several tasks by its device ids.
+    Few files per partition folder come out, instead of one from every task.
+    Adaptive execution splits partitions beyond its advisory size over
+    several tasks and joins small ones, without a sampling pass over ``df``.
     """
     keys = list(partition_by or []) + list(cluster_by or [])
     if not keys:
         return df
     if partition_by:
-        df = df.repartitionByRange(*keys)
+        df = df.hint("rebalance", *partition_by)
     return df.sortWithinPartitions(*keys)
 
 
@@ -98,7 +97,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
                      values: list) -> None:
-    """Empty the given partitions of the table at ``path``, leaving all others alone.
+    """Empty the given partitions (None: rows without a value) of the table at ``path``.
 
     A dynamic overwrite cannot empty a partition (it only replaces partitions
     it has rows for), so this runs Spark SQL's static ``INSERT OVERWRITE ...
@@ -116,7 +115,8 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, parti
               f"LOCATION '{path}'")
     try:
         for value in values:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = '{value}') "
+            literal = "NULL" if value is None else f"'{value}'"
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = {literal}) "
                       f"SELECT {data_cols} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

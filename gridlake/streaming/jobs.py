@@ -121,7 +121,7 @@ def update_hourly(spark: SparkSession, batch: DataFrame, state_path: str,
                              ["event_date"], ["building_id", "device_id"])
     if path_exists(spark, hourly_path):
         clear_partitions(spark, hourly_path, HOURLY_SCHEMA, "event_date",
-                         [d for d in dates if d is not None and d not in set(written)])
+                         [d for d in dates if d not in set(written)])
 
 
 def hourly_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:

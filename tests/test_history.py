@@ -53,3 +53,15 @@ def test_status_as_of_is_half_open(spark):
     assert [r["status_normalized"] for r in status_as_of(history, t2).collect()] == ["offline"]
     assert [r["status_normalized"] for r in status_as_of(history, t1).collect()] == ["online"]
     assert status_as_of(history, ts("2026-04-25 00:00")).count() == 0
+
+
+def test_repeated_snapshot_time_replaces_its_version(spark):
+    store = HistoryStore(spark, Workspace(spark, "test_history_repeat").path("history"))
+    create_history(spark, store, spark.createDataFrame([], HISTORY_SCHEMA))
+    t1, t2 = ts("2026-04-26 02:00"), ts("2026-04-27 02:00")
+    snapshot(store, _current(spark, [("D1", "B1", "online", t1)]), t1)
+    snapshot(store, _current(spark, [("D1", "B1", "offline", t2)]), t2)
+    history = snapshot(store, _current(spark, [("D1", "B1", "unknown", t2)]), t2)
+    t1, t2 = t1.replace(tzinfo=None), t2.replace(tzinfo=None)
+    assert sorted((r["valid_from"], r["status_normalized"], r["valid_to"]) for r in history.collect()) == [
+        (t1, "online", t2), (t2, "unknown", None)]

@@ -1,11 +1,12 @@
 """Incremental staging: window boundaries, upsert, replay idempotence and untouched files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from gridlake.operators.staging import stage_events
-from gridlake.plans.staging import create_staging_table, run_incremental
+from gridlake.plans.staging import create_staging_table, rebuild_dates, run_incremental
 from gridlake.schemas import STAGING_SCHEMA
 from gridlake.session import Workspace
 from gridlake.sources.tables import read_table
@@ -94,3 +95,19 @@ def test_incremental_equals_full_when_all_rows_are_in_the_window(spark):
     inc = sorted(map(tuple, stage_incremental(raw, target).collect()), key=str)
     full = sorted(map(tuple, stage_events(raw).collect()), key=str)
     assert inc == full
+
+
+def test_row_stored_without_a_date_is_replaced_by_its_dated_copy(spark):
+    ws = Workspace(spark, "test_undated")
+    rows = [raw_row("a", "B", "D", "2026-04-26 10:00", 1.0, 20.0, "online", "2026-04-26 11:00")]
+    raw = raw_frame(spark, rows)
+    undated = stage_events(raw).withColumn("event_date", F.lit(None).cast("date"))
+    upserted, rebuilt = ws.path("upserted"), ws.path("rebuilt")
+    create_staging_table(spark, undated, upserted)
+    create_staging_table(spark, undated, rebuilt)
+    run_incremental(spark, raw, upserted)
+    rebuild_dates(spark, raw.withColumn("event_date", F.to_date("timestamp")), rebuilt,
+                  dt.date(2026, 4, 26), dt.date(2026, 4, 26))
+    for path in (upserted, rebuilt):
+        assert [r["event_date"] for r in read_table(spark, path, STAGING_SCHEMA).collect()] == [
+            dt.date(2026, 4, 26)]
