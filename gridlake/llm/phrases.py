@@ -87,18 +87,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     and never count against each other; rows without an id come before all others. A null text has no words.
 
     An automaton holds ``shard`` phrases at most (about 200 MB). There are as many passes over the documents
-    as automata, so time grows with the number of different recurring phrases.
+    as automata, so time grows with the number of different recurring phrases. Only different texts are
+    searched: a copy of a whole earlier text repeats all of its windows.
     """
     rule = repeats.Rule(word_numbers, window, phrase, within_text=False)
     texts = repeats.keyed(docs, id_col, text_col)
-    phrases = store(recurring_phrases(texts, rule))
+    firsts = store(repeats.first_of_copies(texts))
+    phrases = store(recurring_phrases(firsts, rule))
     shards = -(-phrases.count() // shard)
     found = None
     for number in range(shards):
         rows = phrases.where(F.pmod("seed", F.lit(shards)) == number).select("phrase").distinct().toArrow()
         keys = b"".join(rows["phrase"].to_pylist())
-        part = repeats.find_occurrences(texts, rule, lambda units, keys=keys: places(units, keys, phrase))
+        part = repeats.find_occurrences(firsts, rule, lambda units, keys=keys: places(units, keys, phrase))
         found = part if found is None else found.unionAll(part)
     if found is None:
-        found = repeats.find_occurrences(texts.limit(0), rule)
-    return repeats.remove_stretches(texts, repeats.repeated_stretches(found, texts, rule), bytes.split, b" ")
+        found = repeats.find_occurrences(firsts.limit(0), rule)
+    stretches = repeats.repeated_stretches(found, firsts, rule).unionAll(
+        firsts.select("doc_id", "text_hash", F.lit(0).alias("begin"), F.lit(0).alias("finish")))
+    return repeats.remove_stretches(texts, stretches, bytes.split, b" ", copies_from=window)

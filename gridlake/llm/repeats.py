@@ -107,6 +107,17 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
 
 
+def first_of_copies(texts: DataFrame) -> DataFrame:
+    """One row per different text of ``keyed`` texts, with the smallest id that has it.
+
+    Copies are dropped before the shuffle where they share a task, so a text that a third of
+    all rows repeat costs little more than any other.
+    """
+    return texts.groupBy(F.sha2("text", 256)).agg(
+        F.min(F.struct("doc_id")).alias("first"), F.first("text_hash").alias("text_hash"), F.first("text").alias("text"),
+    ).select("first.doc_id", "text_hash", "text")
+
+
 def find_occurrences(texts: DataFrame, rule: Rule, locate: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """All anchors of ``keyed`` texts, or the places that ``locate`` finds in their units."""
     id_field = texts.schema["doc_id"]
@@ -261,9 +272,9 @@ def repeated_stretches(found: DataFrame, texts: DataFrame, rule: Rule, numbering
 
 
 def merged(stretches: list[dict], n: int) -> list[tuple[int, int]]:
-    """Overlapping and touching stretches of a text of ``n`` units joined."""
+    """Overlapping and touching stretches of a text of ``n`` units joined; empty ones are left out."""
     out: list[tuple[int, int]] = []
-    for begin, finish in sorted((s["begin"], min(s["finish"], n)) for s in stretches or ()):
+    for begin, finish in sorted((s["begin"], min(s["finish"], n)) for s in stretches or () if s["begin"] < s["finish"]):
         if out and begin <= out[-1][1]:
             out[-1] = out[-1][0], max(finish, out[-1][1])
         else:
@@ -272,8 +283,12 @@ def merged(stretches: list[dict], n: int) -> list[tuple[int, int]]:
 
 
 def remove_stretches(texts: DataFrame, stretches: DataFrame, split: Callable[[bytes], bytes | list[bytes]],
-                     joint: bytes) -> DataFrame:
-    """One row per text: ``doc_id``, ``n_units``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes)."""
+                     joint: bytes, copies_from: int | None = None) -> DataFrame:
+    """One row per text: ``doc_id``, ``n_units``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes).
+
+    With ``copies_from``, texts without any stretch, not even an empty one, are copies of earlier
+    texts: those of at least so many units are removed whole.
+    """
     id_type = texts.schema["doc_id"].dataType.simpleString()
     cuts = store(stretches).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("begin", "finish")).alias("cuts"))
@@ -283,7 +298,8 @@ def remove_stretches(texts: DataFrame, stretches: DataFrame, split: Callable[[by
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 units, parts, at = split(text), [], 0
-                spans = merged(found, len(units))
+                copy = found is None and copies_from is not None and len(units) >= copies_from
+                spans = [(0, len(units))] if copy else merged(found, len(units))
                 for begin, finish in [*spans, (len(units), len(units))]:
                     if begin > at:
                         part = units[at:begin]
