@@ -1,6 +1,6 @@
 """Staging: deduplicate raw readings and clean them into the staging model.
 
-The only shuffle of full raw rows in the pipeline is the deduplication
+Raw rows are shuffled in full for the deduplication
 window; its key (event id, device id, event time) spreads evenly even when
 one building holds a large share of the readings.
 """
