@@ -27,29 +27,56 @@ def word_numbers(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+def short(units: np.ndarray) -> np.ndarray:
+    """16 bits per word, as the automata take them; phrases that clash are told apart later."""
+    return (units >> np.uint64(48)).astype("<u2")
+
+
+def openings(words: np.ndarray, length: int) -> np.ndarray:
+    """A 22-bit number for the first words at each place where a phrase of ``length`` words fits."""
+    n = len(words) - length + 1
+    first = np.zeros(n, dtype=np.uint64)
+    for i in range(min(length, 4)):
+        first |= words[i:i + n].astype(np.uint64) << np.uint64(16 * i)
+    return (first * np.uint64(repeats.FACTOR)) >> np.uint64(42)
+
+
 @lru_cache(maxsize=1)
-def compile_phrases(phrases: bytes, length: int) -> ahocorasick.Automaton:
-    """An automaton of phrases given as ``short`` words; tasks of one worker share it.
+def compile_phrases(phrases: bytes, length: int) -> tuple[ahocorasick.Automaton, np.ndarray]:
+    """An automaton of phrases given as ``short`` words, and which openings they have.
 
     Two characters stand for a word: the automaton searches a node's branches one by
-    one, so a small alphabet keeps it fast.
+    one, so a small alphabet keeps it fast. Tasks of one worker share the result.
     """
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for start in range(0, len(phrases), 2 * length):
         automaton.add_word(phrases[start:start + 2 * length].decode("latin-1"), 1)
     automaton.make_automaton()
-    return automaton
-
-
-def short(units: np.ndarray) -> bytes:
-    """Two bytes per word, as the automata take them; phrases that clash are told apart later."""
-    return (units >> np.uint64(48)).astype("<u2").tobytes()
+    begins = np.zeros(1 << 22, dtype=bool)
+    begins[openings(np.frombuffer(phrases, dtype="<u2"), length)[::length]] = True
+    return automaton, begins
 
 
 def places(units: np.ndarray, phrases: bytes, length: int) -> np.ndarray:
-    """Where any of the phrases begins in a text."""
-    ends = np.array([end for end, _ in compile_phrases(phrases, length).iter(short(units).decode("latin-1"))], np.int64)
-    return (ends[ends % 2 == 1] + 1) // 2 - length
+    """Where any of the phrases begins in a text.
+
+    Words that no phrase can cover, by its opening, are passed over; one character that is in
+    no phrase stands for each such gap.
+    """
+    if len(units) < length:
+        return np.zeros(0, dtype=np.int64)
+    automaton, begins = compile_phrases(phrases, length)
+    words = short(units)
+    possible = begins[openings(words, length)].astype(np.int64)
+    change = np.zeros(len(words) + 1, dtype=np.int64)
+    change[:len(possible)] += possible
+    change[length:] -= possible
+    covered = np.cumsum(change) > 0
+    kept = np.flatnonzero(covered | np.append(False, covered[:-1]))
+    letters = np.append(words, words[:1])[kept].view(np.uint8).astype("<u2").reshape(-1, 2)
+    letters[~covered[kept]] = 256
+    ends = np.array([end for end, _ in automaton.iter(letters.tobytes().decode("utf-16-le"))], dtype=np.int64)
+    return kept[(ends[ends % 2 == 1] + 1) // 2 - length]
 
 
 def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
@@ -65,7 +92,7 @@ def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
                     seed, once = np.unique(seed, return_index=True)
                     seeds.append(seed)
                     rows.append(np.full(len(seed), row))
-                    words = short(units)
+                    words = short(units).tobytes()
                     phrases += [words[2 * p:2 * (p + rule.phrase)] for p in place[once].tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(seeds)),
