@@ -2,7 +2,7 @@
 
 Staging rows never change date (the key holds the event time), so an
 upsert touches only the event dates its source rows fall on. The writer
-rewrites exactly those date partitions and leaves every other file alone.
+replaces exactly those date partitions, all in one step, and leaves every other file alone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from gridlake.config import LOOKBACK_HOURS
 from gridlake.operators.staging import stage_events
 from gridlake.schemas import STAGING_CLUSTER, STAGING_COLUMNS, STAGING_SCHEMA
 from gridlake.session import materialize
-from gridlake.sources.tables import clear_partitions, overwrite_partitions, read_table
+from gridlake.sources.versions import read_current, replace_partitions
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -117,7 +117,8 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     """Merge ``source`` into the staging table at ``target_path``, rewriting touched dates only.
 
     Reads only the touched date partitions of the target, merges them with
-    the source and overwrites those partitions. Returns the touched dates and
+    the source and replaces those partitions together: readers never see some
+    new and some old dates. Returns the touched dates and
     the source's newest event time. Pass ``stored=True`` when ``source`` is
     already materialized.
     """
@@ -129,14 +130,9 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     dates = list(summary["dates"])
     if None not in dates and undated_conflicts(spark, target_path, source, key, date_col):
         dates.append(None)
-    current = read_table(spark, target_path, STAGING_SCHEMA).where(date_filter(dates, date_col))
-    # A dynamic overwrite stages its files and swaps partitions only at job
-    # commit, after every task has read the partitions it replaces.
+    current = read_current(spark, target_path, STAGING_SCHEMA).where(date_filter(dates, date_col))
     merged = merge_upsert(current, source, key)
-    emptied = None in dates and merged.where(F.col(date_col).isNull()).isEmpty()
-    overwrite_partitions(merged.select(*STAGING_COLUMNS), target_path, [date_col], STAGING_CLUSTER)
-    if emptied:
-        clear_partitions(spark, target_path, STAGING_SCHEMA, date_col, [None])
+    replace_partitions(merged.select(*STAGING_COLUMNS), target_path, date_col, STAGING_CLUSTER, dates)
     return summary
 
 
@@ -149,7 +145,7 @@ def undated_conflicts(spark: SparkSession, target_path: str, source: DataFrame,
     place a key may sit elsewhere. That partition is small, so the check is
     one short scan.
     """
-    undated = read_table(spark, target_path, STAGING_SCHEMA).where(F.col(date_col).isNull())
+    undated = read_current(spark, target_path, STAGING_SCHEMA).where(F.col(date_col).isNull())
     return undated.join(source.select(key), [key], "left_semi").limit(1).count() > 0
 
 

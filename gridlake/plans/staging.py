@@ -29,23 +29,22 @@ from gridlake.operators.incremental import (
     upsert_partitions,
 )
 from gridlake.operators.staging import stage_events
-from gridlake.plans.publish import publish_table
 from gridlake.schemas import STAGING_CLUSTER, STAGING_COLUMNS, STAGING_SCHEMA
 from gridlake.session import Workspace, collect_instant, materialize
 from gridlake.sources.tables import (
     TableFolder,
-    clear_partitions,
     overwrite_partitions,
     read_table,
 )
+from gridlake.sources.versions import read_current, replace_partitions
 
 PARTITION = ["event_date"]
 
 
 def create_staging_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a staging table at ``path``, partitioned by event date."""
-    return publish_table(spark, rows.select(*STAGING_COLUMNS), path, STAGING_SCHEMA,
-                         PARTITION, STAGING_CLUSTER)
+    replace_partitions(rows.select(*STAGING_COLUMNS), path, "event_date", STAGING_CLUSTER)
+    return read_current(spark, path, STAGING_SCHEMA)
 
 
 def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str,
@@ -56,7 +55,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str,
     mark minus the lookback, upserts them by ``event_sk`` and rewrites only
     the touched date partitions. Returns the cutoff and the touched dates.
     """
-    target = read_table(spark, target_path, STAGING_SCHEMA)
+    target = read_current(spark, target_path, STAGING_SCHEMA)
     source, cutoff = incremental_source(raw, target, lookback_hours)
     summary = upsert_partitions(spark, source, target_path)
     return {"cutoff": cutoff, "dates": summary["dates"]}
@@ -191,7 +190,7 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, target_path: str,
 
     The full build is restricted to raw rows whose event date is in range
     before deduplication (a key never changes date), and only those date
-    partitions are overwritten. Returns the dates written.
+    partitions are replaced, in one step. Returns the dates written.
     """
     in_range = F.col("event_date").between(F.lit(first), F.lit(last))
     rebuilt = stage_events(raw.where(
@@ -200,19 +199,13 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, target_path: str,
             dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc))))
     rebuilt = materialize(rebuilt.where(in_range))
     dates = [r[0] for r in rebuilt.select("event_date").distinct().collect()]
-    if dates:
-        overwrite_partitions(rebuilt.select(*STAGING_COLUMNS), target_path, PARTITION, STAGING_CLUSTER)
-    wanted = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    clear_partitions(spark, target_path, STAGING_SCHEMA, "event_date",
-                     [d for d in wanted if d not in set(dates)])
+    replaced = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    rows = rebuilt.select(*STAGING_COLUMNS)
     if undated_conflicts(spark, target_path, rebuilt):
-        undated = read_table(spark, target_path, STAGING_SCHEMA).where(
-            F.col("event_date").isNull())
-        kept = materialize(undated.join(rebuilt.select("event_sk"), ["event_sk"], "left_anti"))
-        if kept.isEmpty():
-            clear_partitions(spark, target_path, STAGING_SCHEMA, "event_date", [None])
-        else:
-            overwrite_partitions(kept, target_path, PARTITION, STAGING_CLUSTER)
+        undated = read_current(spark, target_path, STAGING_SCHEMA).where(F.col("event_date").isNull())
+        rows = rows.unionByName(undated.join(rebuilt.select("event_sk"), ["event_sk"], "left_anti"))
+        replaced.append(None)
+    replace_partitions(rows, target_path, "event_date", STAGING_CLUSTER, replaced)
     return dates
 
 
@@ -223,7 +216,7 @@ def rebuild_staging_dates(spark: SparkSession, folder: str,
     ws = Workspace(spark, "rebuild_staging_dates")
     target_path = seeded_target(spark, folder, ws)
     rebuild_dates(spark, TableFolder(spark, folder).meter_readings(), target_path, first, last)
-    return read_table(spark, target_path, STAGING_SCHEMA)
+    return read_current(spark, target_path, STAGING_SCHEMA)
 
 
 def run_as_of(spark: SparkSession, folder: str, logical_date: dt.date) -> dict:
@@ -239,7 +232,7 @@ def run_as_of(spark: SparkSession, folder: str, logical_date: dt.date) -> dict:
 
 def stored_schema(spark: SparkSession, path: str):
     """The schema the table's files were written with (partition column included)."""
-    return spark.read.parquet(path).schema
+    return read_current(spark, path).schema
 
 
 def sync_and_stage(spark: SparkSession, raw: DataFrame, target_path: str,
@@ -252,8 +245,7 @@ def sync_and_stage(spark: SparkSession, raw: DataFrame, target_path: str,
     """
     changes = schema_changes(stored_schema(spark, target_path), STAGING_SCHEMA)
     if any(changes.values()):
-        synced = materialize(sync_schema(spark.read.parquet(target_path)))
-        overwrite_partitions(synced, target_path, PARTITION, STAGING_CLUSTER)
+        replace_partitions(sync_schema(read_current(spark, target_path)), target_path, "event_date", STAGING_CLUSTER)
     result = run_incremental(spark, raw, target_path, lookback_hours)
     result["schema_changes"] = changes
     return result

@@ -128,6 +128,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def put_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty marker file ``folder/name`` (atomic: written under a temporary name,
     then renamed)."""

@@ -39,6 +39,7 @@ from gridlake.sources.tables import (
     path_exists,
     read_table,
 )
+from gridlake.sources.versions import read_current
 from gridlake.streaming.sources import Arrivals, run_available, stream_parquet
 
 RAW_STATE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
@@ -144,7 +145,7 @@ def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 def _without_older_copies(spark: SparkSession, rows: DataFrame, target_path: str) -> DataFrame:
     """Raw rows except those whose reading is already staged from a later arrival."""
-    staged = read_table(spark, target_path, STAGING_SCHEMA).select(
+    staged = read_current(spark, target_path, STAGING_SCHEMA).select(
         F.col("event_sk").alias("_staged"), F.col("ingested_at").alias("_arrived"))
     keyed = rows.withColumn("_key", event_key())
     return keyed.join(staged, (F.col("_key") == F.col("_staged")) & (F.col("_arrived") > F.col("ingested_at")),
@@ -193,7 +194,7 @@ def stage_stream(spark: SparkSession, raw_path: str, ws: Workspace, files_per_tr
     arrivals = Arrivals(spark, ws, RAW_SCHEMA)
     arrivals.collect(stream_parquet(spark, raw_path, RAW_SCHEMA, files_per_trigger))
     stage_arrivals(spark, arrivals, replay)
-    return read_table(spark, target_path, STAGING_SCHEMA)
+    return read_current(spark, target_path, STAGING_SCHEMA)
 
 
 def stream_stage_upsert(spark: SparkSession, folder: str) -> DataFrame:

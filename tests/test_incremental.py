@@ -9,7 +9,7 @@ from gridlake.operators.staging import stage_events
 from gridlake.plans.staging import create_staging_table, rebuild_dates, run_incremental
 from gridlake.schemas import STAGING_SCHEMA
 from gridlake.session import Workspace
-from gridlake.sources.tables import read_table
+from gridlake.sources.versions import publish_version, read_current, write_version
 from tests.rows import raw_frame, raw_row
 
 
@@ -34,7 +34,7 @@ def test_window_boundaries_and_upsert(spark):
     ]
     result = run_incremental(spark, raw_frame(spark, existing + new), path)
     assert str(result["cutoff"]) == "2026-04-24 10:00:00+00:00"
-    table = {r["event_id"]: r for r in read_table(spark, path, STAGING_SCHEMA).collect()}
+    table = {r["event_id"]: r for r in read_current(spark, path, STAGING_SCHEMA).collect()}
     assert set(table) == {"old", "kept", "at"}
     assert table["kept"]["energy_consumption_kwh"] == 5.0
     assert table["kept"]["status_normalized"] == "offline"
@@ -48,12 +48,12 @@ def test_replaying_a_batch_leaves_staging_unchanged(spark, sf001):
     path = ws.path("staging")
     create_staging_table(spark, tables.staged_readings(), path)
     run_incremental(spark, tables.meter_readings(), path)
-    first = read_table(spark, path, STAGING_SCHEMA)
+    first = read_current(spark, path, STAGING_SCHEMA)
     first_rows = sorted(map(tuple, first.collect()), key=str)
     assert first.groupBy("event_sk").count().where("count > 1").count() == 0
     doubled = tables.meter_readings().unionByName(tables.meter_readings())
     run_incremental(spark, doubled, path)
-    again = sorted(map(tuple, read_table(spark, path, STAGING_SCHEMA).collect()), key=str)
+    again = sorted(map(tuple, read_current(spark, path, STAGING_SCHEMA).collect()), key=str)
     assert first_rows == again
 
 
@@ -64,13 +64,18 @@ def test_untouched_partitions_keep_their_files(spark):
         raw_row("b", "B", "D", "2026-04-26 10:00", 1.0, 20.0, "online", "2026-04-26 11:00"),
     ]
     path = _target(spark, ws, existing)
-    folder = path.replace("file:", "") + "/event_date=2026-04-20"
-    before = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    def files():
+        day = read_current(spark, path, STAGING_SCHEMA).where("event_date = '2026-04-20'")
+        names = [f.removeprefix("file://") for f in day.inputFiles() if "event_date=2026-04-20" in f]
+        return {f: os.stat(f).st_mtime_ns for f in names}
+
+    before = files()
+    assert before
     new = [raw_row("c", "B", "D", "2026-04-26 11:00", 1.0, 20.0, "online", "2026-04-26 12:00")]
     run_incremental(spark, raw_frame(spark, existing + new), path)
-    after = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
-    assert before == after
-    assert read_table(spark, path, STAGING_SCHEMA).count() == 3
+    assert before == files()
+    assert read_current(spark, path, STAGING_SCHEMA).count() == 3
 
 
 def test_empty_target_loads_everything_from_the_epoch_window(spark):
@@ -81,7 +86,7 @@ def test_empty_target_loads_everything_from_the_epoch_window(spark):
             raw_row("y", "B", "D", "1969-12-29 23:59", 1.0, 20.0, "online", "2026-04-26 12:00")]
     result = run_incremental(spark, raw_frame(spark, rows), path)
     assert str(result["cutoff"]) == "1969-12-30 00:00:00+00:00"
-    ids = [r["event_id"] for r in read_table(spark, path, STAGING_SCHEMA).collect()]
+    ids = [r["event_id"] for r in read_current(spark, path, STAGING_SCHEMA).collect()]
     assert ids == ["x"]
 
 
@@ -109,5 +114,23 @@ def test_row_stored_without_a_date_is_replaced_by_its_dated_copy(spark):
     rebuild_dates(spark, raw.withColumn("event_date", F.to_date("timestamp")), rebuilt,
                   dt.date(2026, 4, 26), dt.date(2026, 4, 26))
     for path in (upserted, rebuilt):
-        assert [r["event_date"] for r in read_table(spark, path, STAGING_SCHEMA).collect()] == [
+        assert [r["event_date"] for r in read_current(spark, path, STAGING_SCHEMA).collect()] == [
             dt.date(2026, 4, 26)]
+
+
+def test_readers_see_a_change_whole_or_not_at_all(spark):
+    ws = Workspace(spark, "test_whole_change")
+    days = ["2026-04-25 10:00", "2026-04-26 10:00"]
+    rows = lambda energy, times: stage_events(raw_frame(spark, [
+        raw_row(t, "B", "D", t, energy, 20.0, "online", "2026-04-26 11:00") for t in times]))
+    path = ws.path("staging")
+    create_staging_table(spark, rows(1.0, days), path)
+    energy = lambda: sorted(r["energy_consumption_kwh"] for r in read_current(spark, path, STAGING_SCHEMA).collect())
+    opened = read_current(spark, path, STAGING_SCHEMA)
+    write_version(rows(2.0, days[:1]), path, "event_date")  # stopped before it was published
+    assert energy() == [1.0, 1.0]
+    version = write_version(rows(3.0, days[1:]), path, "event_date")
+    assert energy() == [1.0, 1.0]
+    publish_version(spark, path, version, "event_date", [dt.date(2026, 4, 25)])
+    assert energy() == [3.0]
+    assert opened.count() == 2  # a reader that began earlier keeps its table
