@@ -32,7 +32,7 @@ ASSIGN_HINT = re.compile(r"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{8}")
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 #: Least entropy in bits of a window, by character class.
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+HEX_BITS, MIXED_BITS, SINGLE_CASE_BITS = 3.0, 3.7, 3.5
 
 #: Strings that look random but are no secrets.
 ALLOWED = (
@@ -41,14 +41,18 @@ ALLOWED = (
     r".*(EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh).*",  # placeholders
 )
 
+#: Words in front of a key, as in example_key=..., name it and are no part of it.
+NAMES = re.compile(r"(?:[A-Za-z]*[/_=+-]+)+")
+
 _TERM = [0.0, 0.0] + [n * math.log2(n) for n in range(2, WINDOW + 1)]
 
 
 def random_runs(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the stretches of ``text`` whose windows have high entropy.
 
-    A window counts as hexadecimal if it has digits and letters a to f only, and as
-    mixed if it has at least two each of digits, upper-case and lower-case letters.
+    A window counts as hexadecimal if it has digits and letters a to f only, as
+    mixed if it has at least two each of digits, upper-case and lower-case letters, and as single-case
+    if it has nothing but letters of one case and at least two digits.
     """
     counts: dict[str, int] = {}
     total = 0.0
@@ -78,7 +82,9 @@ def random_runs(text: str) -> Iterator[tuple[int, int]]:
         if kinds["hex"] == WINDOW:
             high = bits >= HEX_BITS and 0 < kinds["digit"] < WINDOW
         else:
-            high = bits >= MIXED_BITS and min(kinds["digit"], kinds["upper"], kinds["lower"]) >= 2
+            digits, upper, lower = kinds["digit"], kinds["upper"], kinds["lower"]
+            high = bits >= MIXED_BITS and min(digits, upper, lower) >= 2 or (
+                bits >= SINGLE_CASE_BITS and 2 <= digits < WINDOW and digits + max(upper, lower) == WINDOW)
         if high:
             first = at + 1 - WINDOW
             if begin >= 0 and first > end:
@@ -90,6 +96,16 @@ def random_runs(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def is_allowed(run: str, begin: int, end: int, allowed: re.Pattern) -> bool:
+    """Whether the allow-list knows the string that a span of ``run`` belongs to, without the names before it."""
+    while begin and (run[begin - 1].isalnum() or run[begin - 1] == "-"):
+        begin -= 1
+    while end < len(run) and (run[end].isalnum() or run[end] == "-"):
+        end += 1
+    names = NAMES.match(run, begin, end)
+    return bool(allowed.fullmatch(run, names.end() if names else begin, end))
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """Spans of ``text`` as (start, index in ``KINDS``, end), in order; ends are exclusive.
 
@@ -104,12 +120,13 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     shaped = sorted(found)
     starts, reach = [a for a, _, _ in shaped], list(accumulate((end for *_, end in shaped), max))
     for match in CANDIDATE.finditer(text):
-        if not allowed.fullmatch(match[0]):
-            for begin, end in random_runs(match[0]):
-                begin, end = begin + match.start(), end + match.start()
-                before = bisect_right(starts, begin)
-                if not before or reach[before - 1] < end:
-                    found.append((begin, len(SHAPES), end))
+        for begin, end in random_runs(match[0]):
+            if is_allowed(match[0], begin, end, allowed):
+                continue
+            begin, end = begin + match.start(), end + match.start()
+            before = bisect_right(starts, begin)
+            if not before or reach[before - 1] < end:
+                found.append((begin, len(SHAPES), end))
     return sorted(found)
 
 
@@ -131,7 +148,8 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, mark: str
     ``n_entropy``, ``base_sha256`` (of the spans with a fixed shape), ``spans`` as
     ``kind:start:end`` joined by commas (code points, end exclusive) and
     ``redacted`` (the text with its spans replaced by ``mark``; null for a null
-    text, which has no spans). Strings that match an ``allowed`` pattern as a whole give no entropy span.
+    text, which has no spans). Strings that match an ``allowed`` pattern as a whole, apart from names
+    before them, give no entropy span.
     """
     known = "|".join(f"(?:{x})" for x in allowed) or r"(?!)"
     id_type = docs.schema[id_col].dataType.simpleString()
