@@ -23,6 +23,7 @@ from gridlake.llm.storage import store
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+CROWD = 100_000  # contexts of one phrase that a task compares in memory; phrases with more are spread
 
 
 class Rule(NamedTuple):
@@ -176,11 +177,68 @@ def window_hashes(units: np.ndarray, rule: Rule) -> Callable[..., np.ndarray]:
     return equal
 
 
+def with_places(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The texts that ``edges`` lie in, with their phrases and places."""
+    wanted = edges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("seed", "place")).alias("places"))
+    return texts.alias("t").join(
+        wanted.alias("w"), F.expr("t.doc_id <=> w.doc_id and t.text_hash = w.text_hash")).select("t.*", "w.places")
+
+
 def settle_edges(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Callable = window_hashes) -> DataFrame:
     """Repeated stretches around the first occurrence of each context: ``doc_id``, ``text_hash``, ``begin``, ``finish``."""
+    crowded = edges.groupBy("seed").count().where(F.col("count") > CROWD).collect()
+    if not crowded:
+        return settle_in_memory(edges, texts, rule, numbering)
+    many = F.col("seed").isin([row["seed"] for row in crowded])
+    shares = max(row["count"] for row in crowded) // CROWD + 1
+    return settle_in_memory(edges.where(~many), texts, rule, numbering).unionAll(
+        settle_crowds(edges.where(many), texts, rule, shares))
+
+
+def settle_crowds(edges: DataFrame, texts: DataFrame, rule: Rule, shares: int) -> DataFrame:
+    """As ``settle_in_memory``, for phrases with more contexts than a task can hold.
+
+    Every window is a row, and the first of equal ones is found by an aggregate that combines within
+    each task. It is joined back in ``shares`` parts, as most texts may have the same window.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 200):
+                batch = whole.slice(begin, 200)
+                parts = []
+                for row, (text, places) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                    units = rule.units(text)
+                    seeds, at = (np.array([p[c] for p in places], dtype=np.int64) for c in ("seed", "place"))
+                    starts = at[:, None] - np.arange(rule.window - rule.phrase + 1)
+                    which, shift = np.nonzero((starts >= 0) & (starts + rule.window <= len(units)))
+                    starts = starts[which, shift]
+                    content = Sums(units).of(starts, starts + rule.window).view(np.int64)
+                    parts.append(np.stack([np.full(len(which), row), seeds[which], at[which], shift, content]))
+                row, seed, place, shift, content = np.concatenate(parts, axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(seed),
+                     pa.array(place.astype(np.int32)), pa.array(shift.astype(np.int32)), pa.array(content)],
+                    ["doc_id", "text_hash", "seed", "place", "shift", "content"])
+
+    windows = store(with_places(texts, edges).mapInArrow(
+        slide, f"doc_id {id_type}, text_hash bigint, seed bigint, place int, shift int, content bigint"))
+    spot, window = F.struct("doc_id", "text_hash", "place"), ["seed", "shift", "content"]
+    firsts = windows.groupBy(*window).agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        *window, "first", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    dealt = windows.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash", "place"), F.lit(shares)))
+    later = ~spot.eqNullSafe(F.col("first")) if rule.within_text else ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    return dealt.join(firsts, [*window, "share"]).where(later).groupBy("doc_id", "text_hash", "place").agg(
+        F.max("shift").alias("left"), F.min("shift").alias("right")).select(
+        "doc_id", "text_hash", (F.col("place") - F.col("left")).alias("begin"),
+        (F.col("place") - F.col("right") + rule.window).alias("finish"))
+
+
+def settle_in_memory(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Callable) -> DataFrame:
+    """Repeated stretches around ``edges``, with all contexts of a phrase in one task."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
     width = 2 * rule.window - rule.phrase
-    wanted = edges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("seed", "place")).alias("places"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -207,9 +265,7 @@ def settle_edges(edges: DataFrame, texts: DataFrame, rule: Rule, numbering: Call
                      pa.array(at), pa.array(left), pa.array(right), units],
                     ["doc_id", "text_hash", "seed", "place", "lefts", "rights", "units"])
 
-    matched = texts.alias("t").join(
-        wanted.alias("w"), F.expr("t.doc_id <=> w.doc_id and t.text_hash = w.text_hash")).select("t.*", "w.places")
-    contexts = matched.mapInArrow(
+    contexts = with_places(texts, edges).mapInArrow(
         cut_out, f"doc_id {id_type}, text_hash bigint, seed bigint, place int, lefts int, rights int, units binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from gridlake.llm import phrases, suffixes
+from gridlake.llm import phrases, repeats, suffixes
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,23 @@ def test_repeated_passages(docs, rows):
             assert (r.n_units, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id], r.doc_id
 
 
+def test_no_task_holds_all_contexts_of_a_common_phrase(docs, rows, monkeypatch):
+    most = 8
+    monkeypatch.setattr(repeats, "CROWD", most, raising=False)
+    plain = suffixes.suffix_numbers
+
+    def numbers(units, rule):
+        middle = units[:, rule.window - rule.phrase:rule.window]
+        assert np.unique(middle, axis=0, return_counts=True)[1].max() <= most
+        return plain(units, rule)
+
+    monkeypatch.setattr(suffixes, "suffix_numbers", numbers)
+    for clean, want in ((suffixes.remove_repeated_strings, expected(rows, bytes, 100, True)),
+                        (phrases.remove_repeated_passages, expected(rows, bytes.split, 50, False))):
+        for r in clean(docs).collect():
+            assert (r.n_units, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id], r.doc_id
+
+
 def test_suffix_order():
     deal = np.random.default_rng(2)
     strings = deal.integers(0, 2, (600, 70), dtype=np.uint8)
