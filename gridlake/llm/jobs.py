@@ -10,7 +10,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import archive, contamination, markov, phrases, pieces, quality, secrets, simhash, suffixes, urls
+from gridlake.llm import (
+    archive,
+    byte_pairs,
+    contamination,
+    filters,
+    markov,
+    phrases,
+    pieces,
+    quality,
+    search,
+    secrets,
+    simhash,
+    suffixes,
+    urls,
+)
 from gridlake.session import shared_root
 
 #: Host, start of the path, and what becomes of matching pages.
@@ -85,3 +99,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_archive(spark, place).select(
         F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, alone and after each other, in every order and language."""
+    failed = filters.failed_filters(_table(spark, folder, "documents"), stored=True)
+    return filters.audit_filters(failed, _table(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and what they decode to, as digests."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, stored=True)).select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
