@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def _encoding(path: str, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=load_ranks(path), special_tokens={})
 
 
+@cache
 def make_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     """The split of a text into words, exactly as the encoder itself makes it.
 
@@ -54,8 +56,6 @@ def make_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     split = regex.compile(pattern).findall
     unknown = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
     doubtful = set(regex.findall(r"[\p{L}\p{N}]", unknown))
-    starts = {chr(ord(c) & ~0xFFF) for c in doubtful}
-    area = regex.compile("[%s]" % "".join(f"{s}-{chr(min(0x10FFFF, ord(s) + 0xFFF))}" for s in sorted(starts)))
     tails = [bytes([b]) for b in range(0x80, 0xC0)]
     ranks = {t: i for i, t in enumerate([bytes([b]) for b in range(256)] + [t + x for t in tails for x in (b"a", b"1")])}
     joins = tiktoken.Encoding("joins", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
@@ -65,7 +65,12 @@ def make_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
         return next((old for old in "a1" if joins(char + old)[-1] >= 256), "-")
 
     def cut(text: str) -> list[str]:
-        if text.isascii() or not (found := doubtful.intersection(area.findall(text))):
+        try:
+            text.encode("latin-1")  # far quicker than a look at every character
+            return split(text)
+        except UnicodeEncodeError:
+            found = doubtful.intersection(text)
+        if not found:
             return split(text)
         known, at, out = text.translate({ord(c): stand_in(c) for c in found}), 0, []
         for word in split(known):
@@ -76,6 +81,14 @@ def make_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     return cut
 
 
+def joined_runs(parts: pa.LargeBinaryArray, ends: np.ndarray) -> pa.BinaryArray:
+    """Join neighbouring parts: run i holds the parts from ``ends[i]`` to ``ends[i + 1]``."""
+    _, starts, data = parts.buffers()
+    starts = np.frombuffer(starts, dtype="<i8")[ends] if len(parts) else np.zeros(len(ends), dtype="<i8")
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(starts), data]).cast(pa.binary())
+
+
 def encode_texts(docs: DataFrame, path: str | None = None, text_col: str = "text",
                  pattern: str = SPLIT_PATTERN, stored: bool = False) -> DataFrame:
     """Token ids of every text: the columns of ``docs`` but for the text, and ``ids``.
@@ -93,16 +106,13 @@ def encode_texts(docs: DataFrame, path: str | None = None, text_col: str = "text
 
     def build(docs: pa.Array, places: list[np.ndarray], ids: pa.Array) -> pa.Table:
         ends = np.cumsum([0, *map(len, places)])
-        joined = ids.cast(pa.large_binary()).take(pa.array(np.concatenate(places)))
-        _, starts, data = joined.buffers()
-        starts = np.frombuffer(starts, dtype="<i8")[ends] if len(joined) else np.zeros(len(ends), dtype="<i8")
-        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(starts), data]).cast(pa.binary())
+        found = joined_runs(ids.take(pa.array(np.concatenate(places))), ends)
         return pa.Table.from_arrays([docs, found], ["doc", "ids"])
 
     docs = docs.drop("ids") if stored else store(docs.drop("ids"))
     make_cut = lambda: make_splitter(pattern)
     texts = place_texts(docs, text_col, make_cut)
-    values = look_up(list_words(docs, text_col, make_cut), make_encode, "binary")
+    values = look_up(list_words(docs, text_col, make_cut), make_encode)
     doc_type = texts.schema["doc"].dataType.simpleString()
     return join_values(texts, values, build, f"doc {doc_type}, ids binary").select("doc.*", "ids")
 
@@ -125,14 +135,15 @@ def decode_ids(encoded: DataFrame, path: str | None = None, ids_col: str = "ids"
         ranks = load_ranks(path)
         tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
         tokens[list(ranks.values())] = list(ranks)
-        table = pa.array(tokens, pa.binary())
+        table = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            found = []
-            for ids in batch.column(ids_col):
-                token = None if ids.as_py() is None else table.take(pa.array(np.frombuffer(ids.as_py(), dtype="<u4")))
-                if token is not None and token.null_count:
-                    raise ValueError("an id is not in the vocabulary")
-                found.append(None if token is None else b"".join(token.to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], schema.fieldNames())
+            ids = batch.column(ids_col).fill_null(b"")
+            ends = np.frombuffer(ids.buffers()[1], dtype="<i4")[ids.offset:ids.offset + len(ids) + 1]
+            token = table.take(pa.array(np.frombuffer(ids.buffers()[2] or b"", dtype="u1")[ends[0]:ends[-1]].view("<u4")))
+            if token.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            found = joined_runs(token, (ends - ends[0]) // 4)
+            known = pc.if_else(batch.column(ids_col).is_valid(), found, None)
+            yield pa.RecordBatch.from_arrays([*batch.columns, known], schema.fieldNames())
 
     return encoded.drop("decoded").mapInArrow(run, schema)

@@ -31,14 +31,14 @@ def term_matrix(docs: DataFrame, text_col: str = "text", stored: bool = False) -
     """
     def make_number():
         numbers = count(TaskContext.get().partitionId() << 36)
-        return lambda words: [next(numbers) for _ in words]
+        return lambda words: [next(numbers).to_bytes(8, "little") for _ in words]
 
     def build(docs: pa.Array, places: list[np.ndarray], numbers: pa.Array) -> pa.Table:
         width = max(1, len(numbers))
         rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
         cells, data = np.unique(rows * width + np.concatenate(places), return_counts=True)
         indptr = np.searchsorted(cells, np.arange(len(places) + 1) * width)
-        indices = numbers.cast(pa.int64()).take(pa.array(cells % width))
+        indices = pa.array(np.frombuffer(numbers.buffers()[2] or b"", dtype="<i8")[cells % width])
         one = lambda array: pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array)
         return pa.Table.from_arrays(
             [one(docs), one(pa.array(indptr)), one(indices), one(pa.array(data.astype(np.int32)))],
@@ -47,7 +47,7 @@ def term_matrix(docs: DataFrame, text_col: str = "text", stored: bool = False) -
     docs = docs if stored else store(docs)
     docs = docs.withColumn(text_col, F.col(text_col).cast("binary"))
     texts = place_texts(docs, text_col, lambda: bytes.split)
-    numbers = look_up(list_words(docs, text_col, lambda: bytes.split), make_number, "bigint")
+    numbers = look_up(list_words(docs, text_col, lambda: bytes.split), make_number)
     doc_type = texts.schema["doc"].dataType.simpleString()
     return join_values(texts, numbers, build,
                        f"docs array<{doc_type}>, indptr array<bigint>, indices array<bigint>, data array<int>")

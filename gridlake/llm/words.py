@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARS = 32_000_000  # text in a block; a longer text is a block of its own
 LIST_WORDS = 100_000  # words in one row of a block's list
+HELD_ROWS = 500_000  # words that a task packs together
 
 #: Makes, once a task, the function from a text to its words. They have the text's type: string or binary.
 MakeCut = Callable[[], Callable[[str | bytes], list]]
@@ -106,26 +107,48 @@ def place_texts(docs: DataFrame, text_col: str, make_cut: MakeCut) -> DataFrame:
     return rows.mapInArrow(run, f"block bigint, doc {rows.schema['doc'].dataType.simpleString()}, places binary")
 
 
-def look_up(words: DataFrame, make_value: Callable[[], Callable[[list], list]], value_type: str) -> DataFrame:
-    """Give every row of ``list_words`` its word's ``value``, found once for each distinct word.
+def look_up(words: DataFrame, make_value: Callable[[], Callable[[list], list[bytes]]]) -> DataFrame:
+    """What the words of ``list_words`` stand for, found once for each distinct word.
 
     Equal words meet in one task and stand next to each other there. A word has one row for each block,
     not for each occurrence. ``make_value()`` returns the function from distinct words to their values.
+    The result has rows of ``block``, ``places``, ``sizes`` and ``values``: what a task has found for a
+    block, packed together.
     """
+    def packed(rows: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> pa.RecordBatch:
+        blocks, places = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
+        values = pa.array([v for r in rows for v in r[2]], pa.binary())
+        order = np.argsort(blocks, kind="stable")
+        starts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
+        found = []
+        for of_block in np.split(order, starts[1:]):
+            some = values.take(pa.array(of_block))
+            sizes = np.diff(np.frombuffer(some.buffers()[1], dtype="<i4")[:len(some) + 1])
+            found.append((pack_places(places[of_block]), pack_places(sizes), zstandard.compress(some.buffers()[2], 1)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks[order][starts]), *(pa.array(column, pa.binary()) for column in zip(*found))],
+            ["block", "places", "sizes", "values"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, last = make_value(), pa.array([])
+        value, last, rows = make_value(), None, []
         for batch in batches:
+            if not len(batch):
+                continue
             runs = pc.run_end_encode(batch.column("word"))
             distinct = runs.values.to_pylist()
-            known = bool(last) and distinct[0] == last[0]
-            found = ([last[1]] if known else []) + list(values(distinct[known:]))
+            known = last is not None and distinct[0] == last[0]
+            found = ([last[1]] if known else []) + value(distinct[known:])
             last = (distinct[-1], found[-1])
             each = np.repeat(np.arange(len(found)), np.diff(runs.run_ends.to_numpy(), prepend=0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(found).take(pa.array(each))], ["block", "place", "value"])
+            rows.append((batch.column("block").to_numpy(), batch.column("place").to_numpy(), [found[i] for i in each]))
+            if sum(len(r[0]) for r in rows) >= HELD_ROWS:
+                yield packed(rows)
+                rows = []
+        if rows:
+            yield packed(rows)
 
     return words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        run, f"block bigint, place int, value {value_type}")
+        run, "block bigint, places binary, sizes binary, values binary")
 
 
 def _whole(column: pa.ChunkedArray) -> pa.Array:
@@ -137,10 +160,14 @@ def join_values(texts: DataFrame, values: DataFrame, build: Callable[[pa.Array,
     """Bring the values back to the texts of their block.
 
     ``build`` gets the ``doc`` column of a block's texts, the places of each text's words and
-    the block's values by place; it returns rows of ``schema``.
+    the block's values by place (large binary); it returns rows of ``schema``.
     """
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        values = _whole(known["value"]).take(pa.array(np.argsort(_whole(known["place"]).to_numpy())))
-        return build(_whole(texts["doc"]), [unpack_places(p) for p in texts["places"].to_pylist()], values)
+        places, sizes = (np.concatenate([np.zeros(0, "<u4"), *map(unpack_places, known[c].to_pylist())]) for c in ("places", "sizes"))
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype="<i8")])
+        data = pa.py_buffer(b"".join(map(zstandard.decompress, known["values"].to_pylist())))
+        values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(ends), data])
+        return build(_whole(texts["doc"]), [unpack_places(p) for p in texts["places"].to_pylist()],
+                     values.take(pa.array(np.argsort(places))))
 
     return texts.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(run, schema)
