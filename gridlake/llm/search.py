@@ -24,7 +24,7 @@ FOLDED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lo
 
 QUERY_TERMS = 4_000  # distinct terms searched for in one pass over the documents
 CELLS = 8_000_000  # documents times terms in one tree
-BUCKET = 32  # branches with fewer documents share a leaf
+BUCKET = 128  # branches with fewer documents share a leaf
 DEPTH = 300  # branchings above a leaf at most, however many documents it then holds
 LAST_ID = 2**63 - 1  # stands for a missing id, which ranks last among equals
 
