@@ -80,7 +80,7 @@ def failed_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(part_col), F.lit("")).alias("part"), text.alias("text"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text)).alias("upper"),
+        (100 * (F.size(F.split(text, "[A-Z]", -1)) - 1) > 3 * F.length(text)).alias("upper"),
         text.rlike(r"[#$%&*|]").alias("marked"), F.sha2(text, 256).alias("digest"))
     totals = row_totals(term_matrix(rows, stored=stored))
     first = docs.groupBy(F.sha2(text, 256).alias("digest")).agg(F.min(id_col).alias("first_id"))
