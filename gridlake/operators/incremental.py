@@ -53,15 +53,14 @@ def ts_literal(value: dt.datetime | None):
 
 
 def reprocess_window(raw: DataFrame, cutoff: dt.datetime, ts_col: str = "timestamp",
-                     date_col: str | None = None) -> DataFrame:
+                     date_col: str = "event_date") -> DataFrame:
     """Raw rows with event time at or after ``cutoff``; NULL times are excluded.
 
-    When raw is partitioned by event date, pass ``date_col`` to add the date
-    predicate that lets Spark skip whole partitions (a timestamp filter alone
-    does not prune date folders).
+    A raw table stored by event date brings that date as ``date_col``; filtering
+    on it too lets Spark skip whole partitions, which a timestamp filter alone does not.
     """
     out = raw.where(F.col(ts_col) >= ts_literal(cutoff))
-    if date_col:
+    if date_col in raw.columns:
         out = out.where(F.col(date_col) >= F.lit(cutoff.astimezone(dt.timezone.utc).date()))
     return out
 

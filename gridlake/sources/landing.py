@@ -7,7 +7,7 @@ lines, never by pulling a file into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from gridlake.config import BATCH_FILE_PREFIX
@@ -15,6 +15,7 @@ from gridlake.functions.time import batch_id_from_file, utc_date
 from gridlake.schemas import RAW_COLUMNS, RAW_SCHEMA
 from gridlake.session import materialize
 from gridlake.sources.jsonl import parse_json_lines
+from gridlake.sources.tables import lay_out
 
 LANDED_SCHEMA = ("line string, year string, month string, "
                  "ingestion_batch_id string, source_file string")
@@ -78,8 +79,29 @@ def land_files(lines: DataFrame, landing_root: str, prefix: str = BATCH_FILE_PRE
 
 
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landed lines with their folder values as text (ids keep their leading zeros)."""
-    return spark.read.schema(LANDED_SCHEMA).text(landing_root)
+    """The landed lines, byte for byte, with their folder values as text (ids keep their leading zeros)."""
+    return spark.read.schema(LANDED_SCHEMA).option("lineSep", "\n").text(landing_root)
+
+
+def read_deliveries(spark: SparkSession, folder: str, names: str = "*.jsonl") -> DataFrame:
+    """Lines of the delivered files under ``folder`` whose names match: ``source_file``, ``line_no``, ``line``.
+
+    Lines end at newlines only. Their numbers come from their place in the part of the file that a task
+    reads and from the line counts of the parts before it, so that no file has to fit one task. Files of one name
+    in different subfolders are deliveries of their own.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", names).text(folder)
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    part = Window.partitionBy("_path", "_start")
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_lines")).withColumn(
+        "_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
+    numbered = lines.withColumn("_at", F.row_number().over(part.orderBy("_row")))
+    return numbered.join(counts, ["_path", "_start"]).select(
+        F.url_decode(F.regexp_extract("_path", "[^/]+$", 0)).alias("source_file"),
+        (F.col("_before") + F.col("_at")).alias("line_no"), "line")
 
 
 def append_raw(rows: DataFrame, raw_path: str) -> int:
@@ -90,18 +112,18 @@ def append_raw(rows: DataFrame, raw_path: str) -> int:
     """
     appended = Observation("raw_append")
     out = rows.select(*RAW_COLUMNS, utc_date("timestamp").alias("event_date"))
-    keys = ["event_date", "building_id", "device_id", "status"]
-    # Observed after the range exchange, so the sampling pass is not counted.
-    laid_out = out.repartitionByRange(*keys).observe(appended, F.count(F.lit(1)).alias("rows"))
-    (laid_out.sortWithinPartitions(*keys)
+    laid_out = lay_out(out, ["event_date"], ["building_id", "device_id", "status"])
+    (laid_out.observe(appended, F.count(F.lit(1)).alias("rows"))
         .write.mode("append").partitionBy("event_date").parquet(raw_path))
     return int(appended.get["rows"])
 
 
+RAW_TABLE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+
+
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """Rows appended by ``append_raw``, in the raw column order."""
-    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
-    return spark.read.schema(schema).parquet(raw_path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, raw_path: str, landing_root: str,

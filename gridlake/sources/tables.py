@@ -38,7 +38,7 @@ class TableFolder:
         return self.read("run_schedule")
 
 
-def _laid_out(df: DataFrame, partition_by: list[str] | None,
+def lay_out(df: DataFrame, partition_by: list[str] | None,
               cluster_by: list[str] | None) -> DataFrame:
     """Bring each partition's rows together, then sort each task on the clustering columns.
 
@@ -61,7 +61,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Sorting on the clustering columns lets Parquet min/max statistics skip
     row groups when readers filter on them.
     """
-    writer = _laid_out(df, partition_by, cluster_by).write.mode(mode)
+    writer = lay_out(df, partition_by, cluster_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,7 +70,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          cluster_by: list[str] | None = None) -> None:
     """Replace only the partitions that ``df`` has rows for; all others keep their files."""
-    (_laid_out(df, partition_by, cluster_by).write.mode("overwrite")
+    (lay_out(df, partition_by, cluster_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path))
@@ -95,33 +95,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
-                     values: list) -> None:
-    """Empty the given partitions (None: rows without a value) of the table at ``path``.
-
-    A dynamic overwrite cannot empty a partition (it only replaces partitions
-    it has rows for), so this runs Spark SQL's static ``INSERT OVERWRITE ...
-    PARTITION`` with no rows, through a temporary external table over the path.
-    """
-    import uuid
-
-    if not values:
-        return
-    name = f"gridlake_clear_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields
-                          if f.name != partition_col)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) "
-              f"LOCATION '{path}'")
-    try:
-        for value in values:
-            literal = "NULL" if value is None else f"'{value}'"
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = {literal}) "
-                      f"SELECT {data_cols} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

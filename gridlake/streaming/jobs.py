@@ -32,18 +32,12 @@ from gridlake.schemas import (
 )
 from gridlake.session import Workspace, collect_instant, materialize
 from gridlake.sources import landing
-from gridlake.sources.tables import (
-    TableFolder,
-    clear_partitions,
-    overwrite_partitions,
-    path_exists,
-    read_table,
-)
-from gridlake.sources.versions import read_current
+from gridlake.sources.landing import RAW_TABLE_SCHEMA
+from gridlake.sources.tables import TableFolder, path_exists
+from gridlake.sources.versions import read_current, replace_partitions
 from gridlake.streaming.sources import Arrivals, run_available, stream_parquet
 
-RAW_STATE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
-T_LATEST = T.StructType([
+LATEST_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()), T.StructField("building_id", T.StringType()),
     T.StructField("status_normalized", T.StringType()),
     T.StructField("event_timestamp", T.TimestampType()),
@@ -51,12 +45,6 @@ T_LATEST = T.StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema)
-
-
 def _dates_of(df: DataFrame) -> list:
     return [r[0] for r in df.select("event_date").distinct().collect()]
 
@@ -72,12 +60,11 @@ def keep_first_arrival(spark: SparkSession, batch: DataFrame, state_path: str) -
     dates = _dates_of(rows)
     if not dates:
         return
-    existing = _read_or_empty(spark, state_path, RAW_STATE_SCHEMA).where(date_filter(dates))
+    existing = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
     w = Window.partitionBy(*DEDUP_KEYS).orderBy(F.col("ingested_at").asc_nulls_last())
     first = (existing.unionByName(rows).withColumn("_rank", F.row_number().over(w))
              .where(F.col("_rank") == 1).drop("_rank"))
-    overwrite_partitions(materialize(first), state_path, ["event_date"],
-                         ["building_id", "device_id"])
+    replace_partitions(first, state_path, "event_date", ["building_id", "device_id"])
 
 
 def first_arrival_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
@@ -90,7 +77,7 @@ def first_arrival_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> D
     stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
     run_available(stream, lambda df, _id: keep_first_arrival(spark, df, state_path),
                   ws.path("_checkpoint"))
-    return _read_or_empty(spark, state_path, RAW_STATE_SCHEMA).select(*RAW_COLUMNS)
+    return read_current(spark, state_path, RAW_TABLE_SCHEMA).select(*RAW_COLUMNS)
 
 
 def stream_first_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,17 +99,13 @@ def update_hourly(spark: SparkSession, batch: DataFrame, state_path: str,
     dates = _dates_of(rows)
     if not dates:
         return
-    existing = _read_or_empty(spark, state_path, RAW_STATE_SCHEMA).where(date_filter(dates))
-    latest = materialize(dedup_latest(existing.unionByName(rows), DEDUP_KEYS, DEDUP_ORDER))
-    overwrite_partitions(latest, state_path, ["event_date"], ["building_id", "device_id"])
-    hourly = materialize(rollups.device_hourly_energy(clean_readings(latest)))
-    written = _dates_of(hourly)
-    if written:
-        overwrite_partitions(hourly.select(*HOURLY_SCHEMA.fieldNames()), hourly_path,
-                             ["event_date"], ["building_id", "device_id"])
-    if path_exists(spark, hourly_path):
-        clear_partitions(spark, hourly_path, HOURLY_SCHEMA, "event_date",
-                         [d for d in dates if d not in set(written)])
+    existing = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
+    latest = dedup_latest(existing.unionByName(rows), DEDUP_KEYS, DEDUP_ORDER)
+    replace_partitions(latest, state_path, "event_date", ["building_id", "device_id"])
+    # A stop here repeats the micro-batch, which finds its rows stored and works out the same hours.
+    latest = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
+    hourly = rollups.device_hourly_energy(clean_readings(latest)).select(*HOURLY_SCHEMA.fieldNames())
+    replace_partitions(hourly, hourly_path, "event_date", ["building_id", "device_id"], dates)
 
 
 def hourly_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
@@ -134,7 +117,7 @@ def hourly_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFram
     stream = stream_parquet(spark, raw_path, RAW_SCHEMA)
     run_available(stream, lambda df, _id: update_hourly(spark, df, state_path, hourly_path),
                   ws.path("_checkpoint"))
-    return _read_or_empty(spark, hourly_path, HOURLY_SCHEMA)
+    return read_current(spark, hourly_path, HOURLY_SCHEMA)
 
 
 def stream_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,10 +200,8 @@ def ingest_stream(spark: SparkSession, lines_path: str, ws: Workspace, files_per
     if lines is not None:
         attempt = Workspace(spark, f"load-{newest}", root=ws.path("raw"))
         landing.ingest(spark, lines.drop("_part"), attempt.root, ws.path("landing"))
-        arrivals.log.record(attempt.root.rpartition("/")[2], "completed")
-        arrivals.finish(newest)
-    loads = [k for k in arrivals.log.completed() if k.startswith("load-")]
-    stored = [landing.read_raw(spark, ws.path("raw", k)) for k in sorted(loads) if path_exists(spark, ws.path("raw", k))]
+        arrivals.finish(newest, attempt.root.rpartition("/")[2])
+    stored = [landing.read_raw(spark, ws.path("raw", k)) for k in sorted(arrivals.results())]
     return reduce(DataFrame.unionByName, stored, spark.createDataFrame([], RAW_SCHEMA))
 
 
@@ -245,9 +226,10 @@ def snapshot_arrivals(spark: SparkSession, rows: DataFrame, store: HistoryStore,
         staged = stage_events(part).select(
             "device_id", "building_id", "status_normalized", "event_timestamp",
             "ingested_at", "event_sk")
-        seen = _read_or_empty(spark, latest_path, T_LATEST)
-        latest = materialize(history_ops.latest_readings(seen.unionByName(staged)))
-        latest.write.mode("overwrite").parquet(latest_path)
+        seen = read_current(spark, latest_path, LATEST_SCHEMA)
+        latest = history_ops.latest_readings(seen.unionByName(staged)).withColumn("part", F.lit(0))
+        replace_partitions(latest, latest_path, "part")  # one partition: the table changes as a whole
+        latest = read_current(spark, latest_path, LATEST_SCHEMA)
         as_of = collect_instant(part.agg(F.max("ingested_at").alias("t")), "t")
         newest = store.newest_valid_from()
         if as_of is None or (newest is not None and as_of < newest):

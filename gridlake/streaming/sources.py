@@ -70,7 +70,7 @@ class Arrivals:
 
     def finished(self) -> int:
         """The last part that the job is done with; -1 if there is none."""
-        return max((int(k[4:]) for k in self.log.completed() if k.startswith("all-")), default=-1)
+        return max((int(k[4:].partition("@")[0]) for k in self.log.completed() if k.startswith("all-")), default=-1)
 
     def pending(self) -> tuple[DataFrame | None, int]:
         """Rows of all parts after the last finished one, with their ``_part``, and the newest part."""
@@ -79,5 +79,10 @@ class Arrivals:
                 .withColumn("_part", F.lit(n)) for n in parts]
         return (reduce(DataFrame.unionByName, read), parts[-1]) if parts else (None, -1)
 
-    def finish(self, part: int) -> None:
-        self.log.record(f"all-{part}", "completed")
+    def finish(self, part: int, result: str = "") -> None:
+        """Record in one step that the job is done with all parts so far, and the folder it made of them."""
+        self.log.record(f"all-{part}@{result}", "completed")
+
+    def results(self) -> list[str]:
+        """Folders that finished parts were made into."""
+        return [k.partition("@")[2] for k in self.log.completed() if k.startswith("all-") and k.partition("@")[2]]

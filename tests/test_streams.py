@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gridlake.operators.incremental import stage_incremental
 from gridlake.plans import ingest, models
-from gridlake.plans.replay import RunLog
 from gridlake.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from gridlake.session import Workspace
 from gridlake.sources.tables import TableFolder
+from gridlake.sources.versions import read_current, replace_partitions
 from gridlake.streaming import jobs as streams
+from tests.stops import until_done
 
 
 def _same(a, b, cols):
@@ -117,19 +118,36 @@ def test_one_bad_line_rejects_a_file_spread_over_the_stream(spark, tmp_path):
     assert [r.event_id for r in loaded.collect()] == ["e99"]
 
 
-def test_load_stopped_before_its_record_counts_once(spark, tmp_path, monkeypatch):
+def test_load_stopped_at_every_step_counts_once(spark, tmp_path, monkeypatch):
     frame = spark.createDataFrame([("a.jsonl", 1, '{"event_id": "e1"}')], "source_file string, line_no bigint, line string")
     frame.write.parquet(str(tmp_path / "lines"))
-    ws, record = Workspace(spark, "stopped"), RunLog.record
-
-    def stop(self, key, *rest):
-        if key.startswith("load-"):
-            raise KeyboardInterrupt
-        record(self, key, *rest)
-
-    monkeypatch.setattr(RunLog, "record", stop)
-    with pytest.raises(KeyboardInterrupt):
-        streams.ingest_stream(spark, str(tmp_path / "lines"), ws)
-    monkeypatch.undo()
-    assert streams.ingest_stream(spark, str(tmp_path / "lines"), ws).count() == 1
-    assert streams.ingest_stream(spark, str(tmp_path / "lines"), ws).count() == 1
+    for before in (True, False):
+        ws = Workspace(spark, "stopped")
+        loaded, steps = until_done(monkeypatch, lambda: streams.ingest_stream(spark, str(tmp_path / "lines"), ws), before)
+        assert loaded.count() == 1 and steps >= 1
+        assert streams.ingest_stream(spark, str(tmp_path / "lines"), ws).count() == 1
+
+
+def test_stored_state_survives_stops_at_every_step(spark, tmp_path, monkeypatch):
+    old = [_reading(m) for m in (0, 15)]
+    later = dt.datetime(2026, 2, 12, tzinfo=dt.timezone.utc)
+    new = [(*_reading(0)[:5], 3.0, *_reading(0)[6:8], later, "f"), (*_reading(15)[:5], -1.0, *_reading(15)[6:8], later, "f"), _reading(70)]
+    raw = str(tmp_path / "raw")
+    hours, firsts = Workspace(spark, "hours"), Workspace(spark, "firsts")
+    for rows in (old, new):
+        spark.createDataFrame(rows, RAW_SCHEMA).write.mode("append").parquet(raw)
+        hourly, _ = until_done(monkeypatch, lambda: streams.hourly_stream(spark, raw, hours))
+        first, _ = until_done(monkeypatch, lambda: streams.first_arrival_stream(spark, raw, firsts))
+    assert sorted((r.event_hour.hour, r.avg_energy_kwh, r.events_in_hour) for r in hourly.collect()) == [(0, 3.0, 1), (1, 1.0, 1)]
+    assert sorted((r.event_id, r.energy_consumption) for r in first.collect()) == [("D1_0", 1.0), ("D1_15", 1.0), ("D1_70", 1.0)]
+
+
+def test_reading_without_an_old_version_fails(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for number in (1, 2):
+        replace_partitions(spark.createDataFrame([(number, number)], "id int, part int"), path, "part")
+    assert read_current(spark, path).count() == 2
+    first = sorted(tmp_path.glob("table/version=*"))[0]
+    first.rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, path)
