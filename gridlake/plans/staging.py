@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlake.config import LOOKBACK_HOURS
+from gridlake.functions.keys import event_key
 from gridlake.functions.time import hours_between
 from gridlake.operators.incremental import (
     date_filter,
@@ -219,6 +220,30 @@ def rebuild_staging_dates(spark: SparkSession, folder: str,
     return read_current(spark, target_path, STAGING_SCHEMA)
 
 
+def recover_late_arrivals(spark: SparkSession, raw: DataFrame, target_path: str) -> DataFrame:
+    """Backfill: merge everything ``raw`` holds into staging, and report what the daily runs had skipped.
+
+    Nothing is deleted. One row per event date with recovered readings: the rows it had before, the readings
+    recovered, and the longest time in hours from an event to its first arrival, taken over all
+    copies of a recovered reading.
+    """
+    before = read_current(spark, target_path, STAGING_SCHEMA)  # keeps reading the files of before
+    full = materialize(stage_events(raw))
+    recovered = materialize(full.where(F.col("event_date").isNotNull())
+                            .join(before.select("event_sk"), ["event_sk"], "left_anti")
+                            .select("event_sk", "event_date", "event_timestamp"))
+    upsert_partitions(spark, full, target_path, stored=True)
+    arrivals = (raw.select(event_key().alias("event_sk"), "ingested_at")
+                .join(recovered.select("event_sk"), ["event_sk"], "left_semi")
+                .groupBy("event_sk").agg(F.min("ingested_at").alias("first_arrival")))
+    by_date = (recovered.join(arrivals, ["event_sk"]).groupBy("event_date")
+               .agg(F.count(F.lit(1)).alias("recovered_readings"),
+                    F.max(hours_between("first_arrival", "event_timestamp")).alias("max_lag_hours")))
+    staged = before.groupBy("event_date").agg(F.count(F.lit(1)).alias("staged_before"))
+    return by_date.join(staged, ["event_date"], "left").select(
+        "event_date", F.coalesce("staged_before", F.lit(0)).alias("staged_before"), "recovered_readings", "max_lag_hours")
+
+
 def run_as_of(spark: SparkSession, folder: str, logical_date: dt.date) -> dict:
     """The run calendar row of ``logical_date``: run id, batch id and the run's clock."""
     runs = TableFolder(spark, folder).run_schedule().where(

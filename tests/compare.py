@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-TABLES = ("meter_readings", "landing_lines", "staged_readings", "status_history", "run_schedule")
+TABLES = ("meter_readings", "landing_lines", "staged_readings", "status_history", "run_schedule",
+          "hourly_energy_archive")
 
 
 def duck(folder: str):

@@ -13,6 +13,8 @@ from gridlake.plans import (
     runs,
     staging,
     staging_sql,
+    trends,
+    trends_sql,
 )
 from gridlake.streaming import jobs as streams
 from tests.compare import assert_same, duck
@@ -46,6 +48,11 @@ CASES = [
     (history.offline_devices_report, history_sql.OFFLINE_REPORT_SQL, [0]),
     (history.stream_status_transitions, history_sql.TRANSITIONS_SQL, [1]),
     (history.status_flip_counts, history_sql.FLIP_COUNTS_SQL, [0, 1]),
+    (trends.anomaly_episodes, trends_sql.EPISODES_SQL, [0, 1, 2]),
+    (trends.hour_of_day_anomalies, trends_sql.HOUR_OF_DAY_SQL, [0, 1, 2]),
+    (trends.building_quality_trend, trends_sql.QUALITY_TREND_SQL, [0, 1]),
+    (trends.device_energy_drift, trends_sql.DRIFT_SQL, [0, 1, 2]),
+    (trends.repeated_deliveries, trends_sql.REPEATED_DELIVERIES_SQL, [0]),
 ]
 
 
