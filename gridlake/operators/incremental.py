@@ -110,6 +110,21 @@ def date_filter(dates: list, date_col: str = "event_date"):
     return cond
 
 
+def on_dates(raw: DataFrame, dates: list, ts_col: str = "timestamp") -> DataFrame:
+    """Rows whose UTC date is among ``dates`` (None: rows without a time).
+
+    Written as one time range for each run of days, which reaches the scan.
+    """
+    wanted = F.col(ts_col).isNull() if None in dates else F.lit(False)
+    known, day = sorted(d for d in dates if d is not None), dt.timedelta(days=1)
+    midnight = lambda date: ts_literal(dt.datetime.combine(date, dt.time(), dt.timezone.utc))
+    starts = [d for d in known if d - day not in known]
+    ends = [d for d in known if d + day not in known]
+    for first, last in zip(starts, ends):
+        wanted |= (F.col(ts_col) >= midnight(first)) & (F.col(ts_col) < midnight(last + day))
+    return raw.where(wanted)
+
+
 def upsert_partitions(spark: SparkSession, source: DataFrame, target_path: str,
                       key: str = "event_sk", date_col: str = "event_date",
                       stored: bool = False) -> dict:

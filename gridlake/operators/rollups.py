@@ -88,15 +88,37 @@ def device_baseline(hourly: DataFrame) -> DataFrame:
                  F.stddev_samp("avg_energy_kwh").alias("stddev_energy_kwh")))
 
 
-def energy_anomalies(hourly: DataFrame, threshold: float = ANOMALY_Z_THRESHOLD) -> DataFrame:
-    """Score every device-hour against its device's all-history baseline.
+def daily_moments(hourly: DataFrame) -> DataFrame:
+    """Per device and date: hours, mean and summed squared deviation of the hourly means."""
+    return (hourly.where(F.col("building_id").isNotNull() & F.col("device_id").isNotNull())
+            .groupBy("building_id", "device_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("hours"), F.avg("avg_energy_kwh").alias("mean_energy_kwh"),
+                 (F.var_pop("avg_energy_kwh") * F.count(F.lit(1))).alias("squares")))
+
+
+def merged_baseline(moments: DataFrame) -> DataFrame:
+    """The device baseline from ``daily_moments``, as ``device_baseline`` gives it from all hours.
+
+    Squared deviations are moved to the common mean before they are added; nothing is ever
+    subtracted, so an extreme reading that a load replaces leaves no trace.
+    """
+    device = Window.partitionBy("building_id", "device_id")
+    weighted = F.sum(F.col("hours") * F.col("mean_energy_kwh")).over(device) / F.sum("hours").over(device)
+    apart = F.col("mean_energy_kwh") - F.col("_mean")
+    return (moments.withColumn("_mean", weighted).groupBy("building_id", "device_id")
+            .agg(F.sum("hours").cast("long").alias("hours"), F.first("_mean").alias("mean_energy_kwh"),
+                 F.sum(F.col("squares") + F.col("hours") * apart * apart).alias("_squares"))
+            .select("building_id", "device_id", "hours", "mean_energy_kwh",
+                    F.sqrt(F.try_divide(F.col("_squares"), F.col("hours") - 1)).alias("stddev_energy_kwh")))
+
+
+def score_hours(hourly: DataFrame, baseline: DataFrame, threshold: float = ANOMALY_Z_THRESHOLD) -> DataFrame:
+    """Score device-hours against a baseline per device; one without a baseline is never flagged.
 
-    The baseline is one row per device; the join lets adaptive execution
-    pick a broadcast from the measured size of the baseline, and otherwise a
-    shuffle join, so a large fleet never forces a broadcast.
+    The join lets adaptive execution pick a broadcast from the measured size of the
+    baseline, and otherwise a shuffle join, so a large fleet never forces a broadcast.
     """
-    baseline = device_baseline(hourly).drop("hours")
-    scored = hourly.join(baseline, ["building_id", "device_id"], "left")
+    scored = hourly.join(baseline.drop("hours"), ["building_id", "device_id"], "left")
     z = z_score("avg_energy_kwh", "mean_energy_kwh", "stddev_energy_kwh")
     return (scored.withColumn("z_score", z)
             .withColumn("is_anomaly", flag_anomaly("z_score", threshold))
@@ -104,6 +126,11 @@ def energy_anomalies(hourly: DataFrame, threshold: float = ANOMALY_Z_THRESHOLD)
                     "mean_energy_kwh", "stddev_energy_kwh", "z_score", "is_anomaly"))
 
 
+def energy_anomalies(hourly: DataFrame, threshold: float = ANOMALY_Z_THRESHOLD) -> DataFrame:
+    """Score every device-hour against its device's all-history baseline."""
+    return score_hours(hourly, device_baseline(hourly), threshold)
+
+
 def building_anomaly_summary(anomalies: DataFrame) -> DataFrame:
     """Per building and date: scored and flagged hours, flagged devices, largest |z|."""
     flagged = F.col("is_anomaly")

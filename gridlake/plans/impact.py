@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridlake.functions.time import utc_date
 from gridlake.operators import rollups
-from gridlake.operators.incremental import date_filter
+from gridlake.operators.incremental import date_filter, on_dates
 from gridlake.operators.staging import stage_events
 from gridlake.session import materialize
 from gridlake.sources import landing
@@ -74,13 +74,8 @@ def kpi_changes_after_load(spark: SparkSession, folder: str) -> DataFrame:
     raw = TableFolder(spark, folder).meter_readings()
     new_rows = pending_rows(spark, folder)
     dates = [r[0] for r in new_rows.select(utc_date("timestamp").alias("d")).distinct().collect()]
-    slice_of = date_filter(dates, "_d")
-
-    def sliced(df: DataFrame) -> DataFrame:
-        return df.withColumn("_d", utc_date("timestamp")).where(slice_of).drop("_d")
-
-    old_raw = sliced(raw)
-    new_raw = old_raw.unionByName(sliced(new_rows))
+    old_raw = on_dates(raw, dates)
+    new_raw = old_raw.unionByName(new_rows)
     return kpi_changes(_kpis(old_raw), _kpis(new_raw))
 
 
@@ -89,22 +84,26 @@ def anomaly_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
     raw = TableFolder(spark, folder).meter_readings()
     new_rows = pending_rows(spark, folder)
     devices = new_rows.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+    dates = [r[0] for r in new_rows.select(utc_date("timestamp")).distinct().collect()]
     old_raw = raw.join(devices, ["device_id"], "left_semi")
-    new_raw = old_raw.unionByName(new_rows.join(devices, ["device_id"], "left_semi"))
+    touched = on_dates(old_raw, dates).unionByName(new_rows.join(devices, ["device_id"], "left_semi"))
 
     keys = ["building_id", "device_id", "event_hour"]
+    old_hours = materialize(rollups.device_hourly_energy(stage_events(old_raw)))
+    # Hours of all other dates stay as they are; only the baselines they are scored against move.
+    new_hours = old_hours.where(~F.coalesce(date_filter(dates), F.lit(False))).unionByName(
+        rollups.device_hourly_energy(stage_events(touched)))
 
-    def scored(df: DataFrame, tag: str) -> DataFrame:
-        a = rollups.energy_anomalies(rollups.device_hourly_energy(stage_events(df)))
-        return a.select(*[F.col(k).alias(f"{tag}_{k}") for k in keys],
-                        F.col("z_score").alias(f"{tag}_z_score"),
-                        F.col("is_anomaly").alias(f"{tag}_is_anomaly"))
+    def scored(hourly: DataFrame, tag: str) -> DataFrame:
+        return rollups.energy_anomalies(hourly).select(
+            *[F.col(k).alias(f"{tag}_{k}") for k in keys], F.col("z_score").alias(f"{tag}_z_score"),
+            F.col("is_anomaly").alias(f"{tag}_is_anomaly"))
 
     cond = None
     for k in keys:
         term = F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}"))
         cond = term if cond is None else (cond & term)
-    both = scored(old_raw, "old").join(scored(new_raw, "new"), cond, "inner")
+    both = scored(old_hours, "old").join(scored(new_hours, "new"), cond, "inner")
     return both.where(F.col("old_is_anomaly") != F.col("new_is_anomaly")).select(
         *[F.col(f"old_{k}").alias(k) for k in keys], "old_z_score", "new_z_score",
         "old_is_anomaly", "new_is_anomaly")
