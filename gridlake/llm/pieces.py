@@ -2,9 +2,9 @@
 
 Text is cut where no piece of the vocabulary can span, and each cut-out string
 is merged by an agenda: the best-ranked adjacent pair first, the leftmost
-of equals. A keyed hash of the merge, its place and the string's variant decides
-whether a candidate merge is skipped, so one seed always gives the same, but
-varied, segmentations. Every segmentation decodes to the original text.
+of equals. A keyed hash of the document, the string's place in it and the candidate merge decides
+whether the merge is skipped, so a word is segmented differently from place to place, but one
+seed always gives the same. Every segmentation decodes to the original text.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ import hashlib
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space inside pieces
 TABLE = 1 << 16
-CACHED = 80_000  # strings kept per variant in each worker
+SKIPS = 32  # decisions drawn for a string; the candidates of longer agendas use them in turn
+CACHED = 900_000  # segmentations kept in each worker
 
 
 class Vocabulary(NamedTuple):
@@ -63,14 +64,26 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(ids, {p: order[s] for p, s in scores.items()}, raw, byte_ids, cuts)
 
 
-def skip_table(seed: int, dropout: float) -> bytes:
-    """For each value of the merge hash, whether the merge is skipped."""
-    stream = hashlib.shake_128(b"merge-dropout %d" % seed).digest(4 * TABLE)
-    return (np.frombuffer(stream, dtype="<u4") < dropout * 2**32).astype(np.uint8).tobytes()
+def skip_table(seed: int, dropout: float) -> np.ndarray:
+    """Skip decisions for ``SKIPS`` candidate merges in a row, as bits, for each value of the keyed hash."""
+    stream = hashlib.shake_128(b"merge-dropout %d" % seed).digest(4 * TABLE * SKIPS)
+    skipped = np.frombuffer(stream, dtype="<u4").reshape(TABLE, SKIPS) < dropout * 2**32
+    return (skipped.astype(np.uint64) << np.arange(SKIPS, dtype=np.uint64)).sum(1).astype(np.int64)
 
 
-def merge_pieces(chunk: str, vocabulary: Vocabulary, skipped: bytes, variant: int) -> array:
-    """Ids of one string whose spaces are already marks."""
+def drawn(key: int, n: int) -> np.ndarray:
+    """The keyed hash of each of a text's ``n`` strings, as places in ``skip_table``."""
+    with np.errstate(over="ignore"):
+        mixed = (np.uint64(key % 2**64) + np.arange(n, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(48)).astype(np.int64)
+
+
+def merge_pieces(chunk: str, vocabulary: Vocabulary, skipped: int) -> tuple[array, int]:
+    """Ids of one string whose spaces are already marks, and how many candidate merges came up.
+
+    ``skipped`` has a bit for each candidate in the order in which they come up.
+    """
     ranks, symbols, n = vocabulary.ranks, list(chunk), len(chunk)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = []
@@ -79,12 +92,14 @@ def merge_pieces(chunk: str, vocabulary: Vocabulary, skipped: bytes, variant: in
         if rank is not None:
             agenda.append((rank, left, pair))
     heapify(agenda)
+    candidates = 0
     while agenda:
         rank, left, pair = heappop(agenda)
         right = after[left]
         if not symbols[left] or right >= n or symbols[left] + symbols[right] != pair:
             continue  # one of the two has been merged meanwhile
-        if skipped[(rank * 40503 + left * 9973 + variant * 25931) % TABLE]:
+        candidates += 1
+        if skipped >> (candidates - 1) % SKIPS & 1:
             continue
         symbols[left], symbols[right] = pair, ""
         after[left] = right = after[right]
@@ -101,7 +116,7 @@ def merge_pieces(chunk: str, vocabulary: Vocabulary, skipped: bytes, variant: in
                 out.append(found)
             else:
                 out.extend(vocabulary.byte_ids[b] for b in symbol.encode())
-    return out
+    return out, candidates
 
 
 NEVER = np.int32(2**31 - 1)
@@ -130,22 +145,23 @@ class MergeTable:
         found = (self.keys[at] == key) & (left >= 0) & (right >= 0)
         return np.where(found, self.ranks[at], NEVER), self.merged[at]
 
-    def merge(self, chunks: list[str], variants: np.ndarray, skipped: np.ndarray) -> list[bytes]:
-        """As ``merge_pieces`` for strings of one length, each round taking every string's best merge."""
+    def merge(self, chunks: list[str], skipped: np.ndarray) -> tuple[list[bytes], list[int]]:
+        """As ``merge_pieces`` for strings of one length; each round takes up every string's next candidate."""
         n, length = len(chunks), len(chunks[0])
-        number = {c: self.symbols.get(c, -1) for c in set("".join(chunks))}
+        number = {c: self.symbols.get(MARK if c == " " else c, -1) for c in set("".join(chunks))}
         symbols = np.array([number[c] for chunk in chunks for c in chunk], dtype=np.int32).reshape(n, length)
         symbols = np.hstack([symbols, np.full((n, 1), -1, np.int32)])  # an end that never merges
         alive = np.ones((n, length), dtype=bool)
         after = np.tile(np.arange(1, length + 2), (n, 1))
         before = np.tile(np.arange(-1, length), (n, 1))
         ranks, merged = self.look_up(symbols[:, :-1], symbols[:, 1:])
-        rows = np.arange(n)
+        rows, candidates = np.arange(n), np.zeros(n, dtype=np.int64)
         while len(rows):
             left = ranks[rows].argmin(1)
             rank = ranks[rows, left]
             rows, left, rank = (x[rank < NEVER] for x in (rows, left, rank))
-            skip = skipped[(rank.astype(np.int64) * 40503 + left * 9973 + variants[rows] * 25931) % TABLE] > 0
+            skip = skipped[rows] >> candidates[rows] % SKIPS & 1 > 0
+            candidates[rows] += 1
             ranks[rows[skip], left[skip]] = NEVER
             row, at = rows[~skip], left[~skip]
             gone = after[row, at]
@@ -172,67 +188,92 @@ class MergeTable:
                     else:
                         ids.extend(self.vocabulary.byte_ids[b] for b in chunks[i][place].encode())
                 out.append(ids.tobytes())
-        return out
+        return out, candidates.tolist()
 
 
 class Encoder:
-    """Encodes texts with one vocabulary, seed and dropout, remembering frequent strings.
+    """Encodes texts with one vocabulary, seed and dropout, remembering segmentations.
 
-    Each string of a text takes one of ``variants`` segmentations, dealt by a keyed
-    sequence that starts at a place of the text's own.
+    A string is first merged without dropout. Where one of its candidates is to be skipped, it is merged
+    again with these decisions, which later strings with the same decisions share. Candidates beyond as
+    many as the string has without dropout are never skipped.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int, variants: int):
-        self.vocabulary, self.skipped = vocabulary, skip_table(seed, dropout)
+    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
+        self.vocabulary, self.skips = vocabulary, skip_table(seed, dropout)
         self.table = MergeTable(vocabulary)
         cuts = re.escape(vocabulary.cuts)
         self.cut = re.compile(f" *[^ {MARK}{cuts}]+|[{MARK}{cuts}]| +").findall
-        self.memory: list[dict[str, bytes]] = [{} for _ in range(variants if dropout else 1)]
-        dealt = hashlib.shake_128(b"variants %d" % seed).digest(4096)
-        self.order = [b % len(self.memory) for b in dealt]
-
-    def learn(self, new: dict[tuple[int, str], None]) -> None:
-        """Segment strings that are not remembered yet."""
-        by_length: dict[int, list[tuple[int, str]]] = {}
-        for variant, chunk in new:
-            if chunk == MARK:  # a real U+2581 is spelled in bytes, or it would decode to a space
-                self.memory[variant][chunk] = array("i", [self.vocabulary.byte_ids[b] for b in chunk.encode()]).tobytes()
-            elif len(chunk) > SHORT:
-                self.memory[variant][chunk] = merge_pieces(
-                    chunk.replace(" ", MARK), self.vocabulary, self.skipped, variant).tobytes()
-            else:
-                by_length.setdefault(len(chunk), []).append((variant, chunk))
-        skipped = np.frombuffer(self.skipped, dtype=np.uint8)
-        for some in by_length.values():
-            for start in range(0, len(some), 20_000):
-                part = some[start:start + 20_000]
-                found = self.table.merge([c.replace(" ", MARK) for _, c in part],
-                                         np.array([v for v, _ in part], dtype=np.int64), skipped)
-                for (variant, chunk), ids in zip(part, found):
-                    self.memory[variant][chunk] = ids
+        self.whole: dict[str, bytes] = {}
+        self.open: dict[str, int] = {}  # bits of the candidates that can be skipped
+        self.varied: defaultdict[int, dict[str, bytes]] = defaultdict(dict)  # by what is skipped
+        self.kept = 0
+
+    def _merge(self, chunks: list[str], skipped: np.ndarray) -> tuple[list[bytes], list[int]]:
+        """Segment strings with the given skips: their ids and numbers of candidates."""
+        ids, candidates = [b""] * len(chunks), [0] * len(chunks)
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        order = np.argsort(lengths, kind="stable")
+        short = order[:np.searchsorted(lengths[order], SHORT, "right")]
+        for at in order[len(short):].tolist():
+            found, candidates[at] = merge_pieces(chunks[at].replace(" ", MARK), self.vocabulary, int(skipped[at]))
+            ids[at] = found.tobytes()
+        for same in np.split(short, np.flatnonzero(np.diff(lengths[short])) + 1):
+            for start in range(0, len(same), 20_000):
+                some = same[start:start + 20_000].tolist()
+                for at, found, n in zip(some, *self.table.merge([chunks[i] for i in some], skipped[some])):
+                    ids[at], candidates[at] = found, n
+        self.kept += len(chunks)
+        return ids, candidates
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Ids of each text; the leading space that the model adds is included."""
-        for known in self.memory:
-            if len(known) > CACHED:
+        whole, varied = self.whole, self.varied
+        if self.kept > CACHED:
+            for known in (whole, self.open, varied):
                 known.clear()
+            self.kept = 0
         cut = [self.cut(" " + text) if text else [] for text in texts]
-        dealt = [islice(cycle(self.order), key % 4096, None) for key in keys]
-        dealt = [[v for v, _ in zip(some, chunks)] for some, chunks in zip(dealt, cut)]
-        memory = self.memory
-        self.learn(dict.fromkeys(
-            (v, c) for some, chunks in zip(dealt, cut) for v, c in zip(some, chunks) if c not in memory[v]))
-        return [np.frombuffer(b"".join([memory[v][c] for v, c in zip(some, chunks)]), dtype=np.int32)
-                for some, chunks in zip(dealt, cut)]
+        new = [c for c in set().union(*cut) if c not in whole]
+        ids, candidates = self._merge(new, np.zeros(len(new), dtype=np.int64))
+        whole.update(zip(new, ids))
+        self.open.update(zip(new, [(1 << min(n, SKIPS)) - 1 for n in candidates]))
+        if MARK in whole:  # a real U+2581 is spelled in bytes, or it would decode to a space
+            whole[MARK], self.open[MARK] = np.array([self.vocabulary.byte_ids[b] for b in MARK.encode()], np.int32).tobytes(), 0
+        changed, missing = [], defaultdict(set)
+        for key, chunks in zip(keys, cut):
+            skipped = self.skips[drawn(key, len(chunks))] & np.fromiter(map(self.open.__getitem__, chunks), np.int64, len(chunks))
+            at = np.flatnonzero(skipped)
+            changed.append((at.tolist(), skipped[at].tolist()))
+            for i, skips in zip(*changed[-1]):
+                if chunks[i] not in varied[skips]:
+                    missing[skips].add(chunks[i])
+        new = [c for some in missing.values() for c in some]
+        ids, _ = self._merge(new, np.repeat(np.array(list(missing), dtype=np.int64), [len(some) for some in missing.values()]))
+        found = iter(ids)
+        for skips, some in missing.items():
+            varied[skips].update(zip(some, found))
+        out = []
+        for chunks, places in zip(cut, changed):
+            ids = list(map(whole.__getitem__, chunks))
+            for i, skips in zip(*places):
+                ids[i] = varied[skips][chunks[i]]
+            out.append(np.frombuffer(b"".join(ids), dtype=np.int32))
+        return out
 
 
-def decode(ids: np.ndarray, raw: list[bytes]) -> str:
-    """The text of ``ids``, without the leading space of the encoding."""
-    return b"".join([raw[i] for i in ids.tolist()])[1:].decode()
+def decode(ids: list[np.ndarray], raw: pa.Array) -> list[str]:
+    """The texts of some id sequences, without the leading space of their encoding."""
+    ends = np.cumsum([0, *map(len, ids)])
+    pieces = raw.take(pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    _, starts, data = pieces.buffers()
+    starts = np.frombuffer(starts, dtype="<i8")[ends].tolist() if len(pieces) else [0] * len(ends)
+    data = memoryview(data or b"")
+    return [str(data[start + 1:end], "utf-8") for start, end in zip(starts, starts[1:])]
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None, dropout: float = 0.1, seed: int = 1,
-                     variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
 
     Columns: ``doc_id``, ``token_ids``, ``n_tokens``, and ``lossless``, whether
@@ -244,7 +285,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, dropout: fl
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, dropout, seed, variants)
+        encoder, raw = Encoder(vocabulary, dropout, seed), pa.array(vocabulary.raw, pa.large_binary())
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
@@ -255,7 +296,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, dropout: fl
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
                     pa.array(offsets), pa.array(flat), mask=pa.array([t is None for t in texts]))
-                same = [decode(ids, vocabulary.raw) == (text or "") for ids, text in zip(coded, texts)]
+                same = [found == (text or "") for found, text in zip(decode(coded, raw), texts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), lists, pa.array(sizes), pa.array(same)],
                     ["doc_id", "token_ids", "n_tokens", "lossless"])
