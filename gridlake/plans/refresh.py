@@ -14,8 +14,9 @@ from gridlake.operators import rollups
 from gridlake.operators.incremental import date_filter, on_dates
 from gridlake.operators.staging import stage_events
 from gridlake.plans.impact import kpi_changes, pending_rows
-from gridlake.schemas import ANOMALY_SCHEMA, HOURLY_SCHEMA, KPI_SCHEMA
+from gridlake.schemas import ANOMALY_SCHEMA, HOURLY_SCHEMA, KPI_SCHEMA, STAGING_CLUSTER, STAGING_SCHEMA
 from gridlake.session import Workspace, materialize
+from gridlake.sources.landing import RAW_TABLE_SCHEMA
 from gridlake.sources.tables import TableFolder
 from gridlake.sources.versions import read_current, replace_partitions
 
@@ -69,27 +70,36 @@ class StoredModels:
         self._replace("kpis", rollups.building_energy_kpis(self.read("hourly"), rollups.device_daily_quality(staged)))
         self._score()
 
-    def refresh(self, raw: DataFrame, loaded: DataFrame) -> DataFrame:
-        """Take in ``loaded`` rows on top of ``raw``; the hours that changed.
+    def restage(self, raw: DataFrame, dates: list) -> DataFrame:
+        """Bring the event dates ``dates`` in line with ``raw``, all readings there are now; the hours that changed.
 
-        Only raw readings of the loaded rows' event dates are staged again, and only dates with a
-        difference are rewritten. Anomalies are rescored from the stored hours.
+        Only raw readings of these dates are staged again, and only dates with a difference are
+        rewritten. Anomalies are rescored from the stored hours.
         """
-        dates = [r[0] for r in loaded.select(utc_date("timestamp")).distinct().collect()]
-        staged = materialize(stage_events(on_dates(raw, dates).unionByName(loaded)))
+        staged = materialize(stage_events(on_dates(raw, dates)))
         hourly, kept = rollups.device_hourly_energy(staged), date_filter(dates)
         changes = materialize(hour_changes(self.read("hourly").where(kept), hourly))
         kpis = materialize(rollups.building_energy_kpis(hourly, rollups.device_daily_quality(staged)))
-        new_days = kpi_changes(self.read("kpis").where(kept), kpis).select("event_date")
-        for name, rows, changed in (("kpis", kpis, new_days), ("hourly", hourly, changes)):
-            changed = [r[0] for r in changed.select("event_date").distinct().collect()]
-            if changed:
-                self._replace(name, rows.where(date_filter(changed)), changed)
-        if changed:  # dates with other hours than before
-            self._replace("moments", rollups.daily_moments(self.read("hourly").where(date_filter(changed))), changed)
+        of = lambda rows: [r[0] for r in rows.select("event_date").distinct().collect()]
+        new_days = of(kpi_changes(self.read("kpis").where(kept), kpis))
+        if new_days:
+            self._replace("kpis", kpis.where(date_filter(new_days)), new_days)
+        new_hours = of(changes)
+        if new_hours:
+            self._replace("hourly", hourly.where(date_filter(new_hours)), new_hours)
+            self._replace("moments", rollups.daily_moments(self.read("hourly").where(date_filter(new_hours))), new_hours)
             self._score()
         return changes
 
+    def refresh(self, raw: DataFrame, loaded: DataFrame) -> DataFrame:
+        """Take in ``loaded`` rows on top of ``raw``; the hours that changed."""
+        return self.restage(raw.unionByName(loaded), dates_of(loaded))
+
+
+def dates_of(raw: DataFrame) -> list:
+    """The event dates that raw rows fall on, None for rows without a time: a few per batch."""
+    return [r[0] for r in raw.select(utc_date("timestamp")).distinct().collect()]
+
 
 def refresh_models_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per device: the hours that loading the pending files adds, removes and changes, and its baseline afterwards."""
@@ -103,3 +113,38 @@ def refresh_models_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return counted.join(models.baseline(), ["building_id", "device_id"], "left").select(
         "building_id", "device_id", "hours_added", "hours_removed", "hours_changed",
         F.coalesce("hours", F.lit(0)).alias("hours"), "mean_energy_kwh", deviation.alias("stddev_energy_kwh"))
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch_id: str = "20260215000000") -> DataFrame:
+    """Take back a loaded batch: raw, staging and models become as if it had never arrived.
+
+    The withdrawn rows are kept apart. Raw and staging are rewritten on the batch's own event dates
+    only. Per date with readings that showed the batch's copy: how many are gone, how many show another
+    batch's copy now, and how many readings are left.
+    """
+    ws = Workspace(spark, "withdraw_batch")
+    given = TableFolder(spark, folder).meter_readings()
+    cluster = ["building_id", "device_id"]
+    replace_partitions(given.withColumn("event_date", utc_date("timestamp")), ws.path("raw"), "event_date", cluster)
+    raw = read_current(spark, ws.path("raw"), RAW_TABLE_SCHEMA)
+    replace_partitions(stage_events(raw), ws.path("staging"), "event_date", STAGING_CLUSTER)
+    models = StoredModels(spark, ws.path("models"))
+    models.build(raw)
+
+    ours = F.col("ingestion_batch_id") == batch_id
+    withdrawn = materialize(raw.where(ours))
+    dates = dates_of(withdrawn)
+    touched = date_filter(dates)
+    before = read_current(spark, ws.path("staging"), STAGING_SCHEMA).where(ours).select("event_sk", "event_date")
+    replace_partitions(raw.where(touched & ~F.coalesce(ours, F.lit(False))), ws.path("raw"), "event_date", cluster, dates)
+    raw = read_current(spark, ws.path("raw"), RAW_TABLE_SCHEMA)
+    replace_partitions(stage_events(raw.where(touched)), ws.path("staging"), "event_date", STAGING_CLUSTER, dates)
+    models.restage(raw, dates)
+
+    after = read_current(spark, ws.path("staging"), STAGING_SCHEMA).where(touched).select(
+        F.col("event_sk").alias("_left"), F.col("event_date").alias("_date"))
+    shown = before.join(after, before["event_sk"] == after["_left"], "left").groupBy("event_date").agg(
+        F.count_if(F.col("_left").isNull()).alias("readings_removed"), F.count("_left").alias("readings_restored"))
+    left = after.groupBy("_date").agg(F.count(F.lit(1)).alias("readings_left"))
+    return shown.join(left, F.col("event_date").eqNullSafe(F.col("_date")), "left").select(
+        "event_date", "readings_removed", "readings_restored", F.coalesce("readings_left", F.lit(0)).alias("readings_left"))

@@ -29,3 +29,14 @@ baseline AS (
 SELECT c.*, coalesce(hours, 0) AS hours, mean AS mean_energy_kwh, CASE WHEN deviation < 1e-9 THEN 0 ELSE deviation END AS stddev_energy_kwh
 FROM counted c LEFT JOIN baseline b ON c.building_id = b.building_id AND c.device_id = b.device_id
 """
+
+WITHDRAW_SQL = f"""
+WITH old AS ({staged_from("meter_readings")}),
+new AS ({staged_from("(SELECT * FROM meter_readings WHERE ingestion_batch_id <> '20260215000000')")}),
+shown AS (
+  SELECT o.event_date, count(*) FILTER (WHERE n.event_sk IS NULL) AS removed, count(n.event_sk) AS restored
+  FROM old o LEFT JOIN new n ON o.event_sk = n.event_sk WHERE o.ingestion_batch_id = '20260215000000' GROUP BY o.event_date)
+SELECT event_date, CAST(removed AS BIGINT) AS readings_removed, CAST(restored AS BIGINT) AS readings_restored,
+       CAST((SELECT count(*) FROM new n WHERE n.event_date IS NOT DISTINCT FROM s.event_date) AS BIGINT) AS readings_left
+FROM shown s
+"""

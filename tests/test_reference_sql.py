@@ -11,6 +11,10 @@ from gridlake.plans import (
     profiles,
     profiles_sql,
     runs,
+    refresh,
+    refresh_sql,
+    serving,
+    serving_sql,
     staging,
     staging_sql,
     trends,
@@ -52,6 +56,9 @@ CASES = [
     (trends.hour_of_day_anomalies, trends_sql.HOUR_OF_DAY_SQL, [0, 1, 2]),
     (trends.building_quality_trend, trends_sql.QUALITY_TREND_SQL, [0, 1]),
     (trends.device_energy_drift, trends_sql.DRIFT_SQL, [0, 1, 2]),
+    (refresh.withdraw_batch, refresh_sql.WITHDRAW_SQL, [0]),
+    (serving.building_overview, serving_sql.OVERVIEW_SQL, [0]),
+    (serving.publish_checked_kpis, serving_sql.CHECKED_KPIS_SQL, [0, 1]),
     (trends.repeated_deliveries, trends_sql.REPEATED_DELIVERIES_SQL, [0]),
 ]
 
