@@ -7,24 +7,32 @@ locate every occurrence. The passages around them are then compared word by word
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm import repeats
 from gridlake.llm.storage import store
+from gridlake.session import shared_root
 
 
-def word_numbers(text: bytes) -> np.ndarray:
-    """A 64-bit number per word."""
-    words = text.split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit number for each word of texts in a row, and where each text begins and the last ends."""
+    units = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[units], prepend=True, append=True))  # words begin and end by turns
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return repeats.Sums(units).of(edges[::2], edges[1::2]), np.searchsorted(edges[::2], begins)
 
 
 def short(units: np.ndarray) -> np.ndarray:
@@ -42,33 +50,35 @@ def openings(words: np.ndarray, length: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def compile_phrases(phrases: bytes, length: int) -> tuple[ahocorasick.Automaton, np.ndarray]:
-    """An automaton of phrases given as ``short`` words, and which openings they have.
+def load_automaton(folder: str, shard: int, length: int) -> tuple[ahocorasick.Automaton, np.ndarray]:
+    """An automaton of one shard of the stored phrases, and which openings they have.
 
     Two characters stand for a word: the automaton searches a node's branches one by
     one, so a small alphabet keeps it fast. Tasks of one worker share the result.
     """
+    system, path = fs.FileSystem.from_uri(folder)
+    stored = ds.dataset(path, filesystem=system, format="parquet", partitioning="hive")
+    phrases = stored.to_table(columns=["phrase"], filter=ds.field("shard") == shard)["phrase"].to_pylist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for start in range(0, len(phrases), 2 * length):
-        automaton.add_word(phrases[start:start + 2 * length].decode("latin-1"), 1)
+    for phrase in phrases:
+        automaton.add_word(phrase.decode("latin-1"), 1)
     automaton.make_automaton()
     begins = np.zeros(1 << 22, dtype=bool)
-    begins[openings(np.frombuffer(phrases, dtype="<u2"), length)[::length]] = True
+    if phrases:
+        begins[openings(np.frombuffer(b"".join(phrases), dtype="<u2"), length)[::length]] = True
     return automaton, begins
 
 
-def places(units: np.ndarray, phrases: bytes, length: int) -> np.ndarray:
-    """Where any of the phrases begins in a text.
+def places(units: np.ndarray, bounds: np.ndarray, automaton: ahocorasick.Automaton, begins: np.ndarray,
+           length: int) -> np.ndarray:
+    """Where any phrase of an automaton begins in texts that follow each other.
 
     Words that no phrase can cover, by its opening, are passed over; one character that is in
     no phrase stands for each such gap.
     """
-    if len(units) < length:
-        return np.zeros(0, dtype=np.int64)
-    automaton, begins = compile_phrases(phrases, length)
     words = short(units)
-    possible = begins[openings(words, length)].astype(np.int64)
-    change = np.zeros(len(words) + 1, dtype=np.int64)
+    possible = begins[openings(words, length)].astype(np.int8)
+    change = np.zeros(len(words) + 1, dtype=np.int8)
     change[:len(possible)] += possible
     change[length:] -= possible
     covered = np.cumsum(change) > 0
@@ -76,27 +86,21 @@ def places(units: np.ndarray, phrases: bytes, length: int) -> np.ndarray:
     letters = np.append(words, words[:1])[kept].view(np.uint8).astype("<u2").reshape(-1, 2)
     letters[~covered[kept]] = 256
     ends = np.array([end for end, _ in automaton.iter(letters.tobytes().decode("utf-16-le"))], dtype=np.int64)
-    return kept[(ends[ends % 2 == 1] + 1) // 2 - length]
+    found = kept[(ends[ends % 2 == 1] + 1) // 2 - length]
+    return found[found + length <= bounds[np.searchsorted(bounds, found, side="right")]]  # not across two texts
 
 
 def recurring_phrases(texts: DataFrame, rule: repeats.Rule) -> DataFrame:
     """Sampled phrases that occur in more than one document: ``seed`` and ``phrase`` (its ``short`` words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 500):
-                batch = whole.slice(begin, 500)
-                seeds, phrases, rows = [], [], []
-                for row, text in enumerate(batch.column(2).to_pylist()):
-                    units = rule.units(text)
-                    seed, _, place = repeats.occurrence_columns(units, None, rule)
-                    seed, once = np.unique(seed, return_index=True)
-                    seeds.append(seed)
-                    rows.append(np.full(len(seed), row))
-                    words = short(units).tobytes()
-                    phrases += [words[2 * p:2 * (p + rule.phrase)] for p in place[once].tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(seeds)),
-                     pa.array(phrases, pa.binary())], ["doc_id", "seed", "phrase"])
+        for batch in repeats.slices(batches):
+            units, bounds = rule.units(batch.column(2).to_pylist())
+            text, seed, _, place = repeats.occurrence_columns(units, bounds, rule)
+            words = short(units)[(place + bounds[text])[:, None] + np.arange(rule.phrase)]
+            offsets = np.arange(len(words) + 1, dtype=np.int32) * (2 * rule.phrase)
+            phrases = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(words.tobytes())])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(text)), pa.array(seed), phrases], ["doc_id", "seed", "phrase"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sampled = texts.mapInArrow(run, f"doc_id {id_type}, seed bigint, phrase binary")
@@ -113,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     remaining words joined by single spaces). One row per input row. Rows with one id are one document
     and never count against each other; rows without an id come before all others. A null text has no words.
 
-    An automaton holds ``shard`` phrases at most (about 200 MB). There are as many passes over the documents
+    An automaton holds about ``shard`` phrases (200 MB); tasks load theirs from the shared folder, which pyarrow must be able to read. There are as many passes over the documents
     as automata, so time grows with the number of different recurring phrases. Only different texts are
     searched: a copy of a whole earlier text repeats all of its windows.
     """
@@ -122,11 +126,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     firsts = store(repeats.first_of_copies(texts))
     phrases = store(recurring_phrases(firsts, rule))
     shards = -(-phrases.count() // shard)
+    folder = f"{shared_root(docs.sparkSession)}/gridlake/phrases-{uuid.uuid4().hex}"
+    if shards:
+        phrases.select("phrase", F.pmod("seed", F.lit(shards)).cast("int").alias("shard")).repartition("shard").write.partitionBy(
+            "shard").parquet(folder)
     found = None
     for number in range(shards):
-        rows = phrases.where(F.pmod("seed", F.lit(shards)) == number).select("phrase").distinct().toArrow()
-        keys = b"".join(rows["phrase"].to_pylist())
-        part = repeats.find_occurrences(firsts, rule, lambda units, keys=keys: places(units, keys, phrase))
+        def locate(units: np.ndarray, bounds: np.ndarray, number: int = number) -> np.ndarray:
+            return places(units, bounds, *load_automaton(folder, number, phrase), phrase)
+
+        part = repeats.find_occurrences(firsts, rule, locate)
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = repeats.find_occurrences(firsts.limit(0), rule)

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,12 @@ CROWD = 100_000  # contexts of one phrase that a task compares in memory; phrase
 
 
 class Rule(NamedTuple):
-    """What repeats: units, lengths, and whether a text can repeat itself."""
+    """What repeats: units, lengths, and whether a text can repeat itself.
 
-    units: Callable[[bytes], np.ndarray]  # bytes as they are, or a 64-bit number per unit
+    Units are bytes as they are, or a 64-bit number each. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]  # of texts in a row, and their ``bounds``
     window: int
     phrase: int
     within_text: bool
@@ -45,10 +50,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))  # a 64-bit number per byte
 
 
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.array([1] + [base] * ((1 << 18) - 1), dtype=np.uint64))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` from 0 on; those that most texts need are kept."""
+    if n <= 1 << 18:
+        return _first_powers(base)[:n]
     out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
@@ -71,32 +83,48 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
-def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Places whose hash is least in some run of ``width`` neighbours."""
-    least = _sliding(hashes, width, np.minimum)
+def anchors(hashes: np.ndarray, width: int, inside: np.ndarray) -> np.ndarray:
+    """Places whose hash is least in some run of ``width`` neighbours; ``inside`` tells which runs count, by their start."""
+    least = np.where(inside, _sliding(hashes, width, np.minimum), 0)
     edge = np.zeros(width - 1, dtype=np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
+    return np.flatnonzero((_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes) & (hashes > 0))
 
 
-def context_ends(places: np.ndarray, n: int, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """The stretch of all windows that hold the phrase at each place."""
-    return np.maximum(places + rule.phrase - rule.window, 0), np.minimum(places + rule.window, n)
+def context_ends(places: np.ndarray, begins: np.ndarray | int, ends: np.ndarray | int,
+                 rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+    """The stretch of all windows that hold the phrase at each place, in texts from ``begins`` to ``ends``."""
+    return np.maximum(places + rule.phrase - rule.window, begins), np.minimum(places + rule.window, ends)
 
 
-def occurrence_columns(units: np.ndarray, places: np.ndarray | None, rule: Rule) -> tuple[np.ndarray, ...]:
-    """Phrase hash, context hash and place of a text's anchors, or of given places."""
-    n = len(units)
-    if n < rule.window:
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, none
+def occurrence_columns(units: np.ndarray, bounds: np.ndarray, rule: Rule,
+                       locate: Callable[..., np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """Number of the text, phrase hash, context hash and place of all anchors, or of the places that ``locate`` finds."""
+    if len(units) < rule.window:
+        return (np.zeros(0, dtype=np.int64),) * 4
     sums = Sums(units)
-    if places is None:
-        at = np.arange(n - rule.phrase + 1)
-        places = anchors(sums.of(at, at + rule.phrase), rule.window - rule.phrase + 1)
-    starts, ends = context_ends(places, n, rule)
+    if locate:
+        places = locate(units, bounds)
+    else:
+        at = np.arange(len(units) - rule.phrase + 1)
+        ends = np.repeat(bounds[1:], np.diff(bounds))[:len(units) - rule.window + 1]
+        places = anchors(sums.of(at, at + rule.phrase), rule.window - rule.phrase + 1, at[:len(ends)] + rule.window <= ends)
+    text = np.searchsorted(bounds, places, side="right") - 1
+    long = bounds[text + 1] - bounds[text] >= rule.window
+    places, text = places[long], text[long]
+    starts, ends = context_ends(places, bounds[text], bounds[text + 1], rule)
     shape = (places - starts).astype(np.uint64) * np.uint64(1 << 32) + (ends - places).astype(np.uint64)
     seeds = sums.of(places, places + rule.phrase)
-    return seeds.view(np.int64), mix(sums.of(starts, ends) + mix(shape)).view(np.int64), places
+    return text, seeds.view(np.int64), mix(sums.of(starts, ends) + mix(shape)).view(np.int64), places - bounds[text]
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Batches of ``keyed`` texts in parts of about ``size`` bytes, which processor caches hold; a longer text stays whole."""
+    for batch in batches:
+        sums = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(sums)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
 
 
 OCCURRENCE = "seed bigint, context bigint, text_hash bigint, place int"
@@ -119,22 +147,17 @@ def first_of_copies(texts: DataFrame) -> DataFrame:
     ).select("first.doc_id", "text_hash", "text")
 
 
-def find_occurrences(texts: DataFrame, rule: Rule, locate: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """All anchors of ``keyed`` texts, or the places that ``locate`` finds in their units."""
+def find_occurrences(texts: DataFrame, rule: Rule, locate: Callable[..., np.ndarray] | None = None) -> DataFrame:
+    """All anchors of ``keyed`` texts, or the places that ``locate(units, bounds)`` finds."""
     id_field = texts.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 500):
-                batch = whole.slice(begin, 500)
-                units = [rule.units(text) for text in batch.column(2).to_pylist()]
-                found = [occurrence_columns(u, locate(u) if locate else None, rule) for u in units]
-                sizes = np.array([len(f[0]) for f in found])
-                seed, context, place = (np.concatenate(c) for c in zip(*found))
-                row = pa.array(np.repeat(np.arange(len(units)), sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), pa.array(seed), pa.array(context), batch.column(1).take(row),
-                     pa.array(place.astype(np.int32))], ["doc_id", "seed", "context", "text_hash", "place"])
+        for batch in slices(batches):
+            text, seed, context, place = occurrence_columns(*rule.units(batch.column(2).to_pylist()), rule, locate)
+            row = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), pa.array(seed), pa.array(context), batch.column(1).take(row),
+                 pa.array(place.astype(np.int32))], ["doc_id", "seed", "context", "text_hash", "place"])
 
     return texts.mapInArrow(run, f"doc_id {id_field.dataType.simpleString()}, {OCCURRENCE}")
 
@@ -209,7 +232,7 @@ def settle_crowds(edges: DataFrame, texts: DataFrame, rule: Rule, shares: int) -
                 batch = whole.slice(begin, 200)
                 parts = []
                 for row, (text, places) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                    units = rule.units(text)
+                    units = rule.units([text])[0]
                     seeds, at = (np.array([p[c] for p in places], dtype=np.int64) for c in ("seed", "place"))
                     starts = at[:, None] - np.arange(rule.window - rule.phrase + 1)
                     which, shift = np.nonzero((starts >= 0) & (starts + rule.window <= len(units)))
@@ -246,9 +269,9 @@ def settle_in_memory(edges: DataFrame, texts: DataFrame, rule: Rule, numbering:
                 batch = whole.slice(begin, 200)
                 parts, rows, seeds, all_places = [], [], [], []
                 for row, (text, places) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                    units = rule.units(text)
+                    units = rule.units([text])[0]
                     at = np.array([p["place"] for p in places])
-                    start, end = context_ends(at, len(units), rule)
+                    start, end = context_ends(at, 0, len(units), rule)
                     padded = np.concatenate([np.zeros(rule.window, units.dtype), units, np.zeros(rule.window, units.dtype)])
                     index = at[:, None] + np.arange(width) + rule.phrase
                     parts.append(padded[index].view(np.uint8).reshape(len(at), -1))
@@ -269,7 +292,7 @@ def settle_in_memory(edges: DataFrame, texts: DataFrame, rule: Rule, numbering:
         cut_out, f"doc_id {id_type}, text_hash bigint, seed bigint, place int, lefts int, rights int, units binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = rule.units(b"").dtype
+        kind = rule.units([b""])[0].dtype
         held: list[pa.RecordBatch] = []
 
         def settle(table: pa.Table) -> pa.RecordBatch:
@@ -305,26 +328,44 @@ def settle_in_memory(edges: DataFrame, texts: DataFrame, rule: Rule, numbering:
         compare, f"doc_id {id_type}, text_hash bigint, begin int, finish int")
 
 
+def common_phrases(texts: DataFrame, rule: Rule, most: int) -> list[int]:
+    """Hashes of the ``most`` phrases that are most frequent in a fiftieth of the texts.
+
+    Any other phrase holds less than a share of about ``1 / most`` of all occurrences. The list only decides how
+    rows are spread over tasks, never what is found.
+    """
+    counted = find_occurrences(texts.sample(0.02, seed=1), rule).groupBy("seed").count().where("count >= 8")
+    return [row["seed"] for row in counted.orderBy(F.desc("count"), "seed").limit(most).collect()]
+
+
 def repeated_stretches(found: DataFrame, texts: DataFrame, rule: Rule, numbering: Callable = window_hashes) -> DataFrame:
     """Every repeated stretch of the texts, from their ``find_occurrences``.
 
-    Stretches may overlap, and ``finish`` may lie behind the end of a text.
+    Stretches may overlap, and ``finish`` may lie behind the end of a text. Occurrences of a common phrase are
+    dealt into shares: whatever repeats a context of its own share is settled there, and only the
+    first of each share meet in a second step.
     """
+    shares = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = common_phrases(texts, rule, shares)
     spot = F.struct("doc_id", "text_hash", "place")
-    same, phrase = Window.partitionBy("seed", "context"), Window.partitionBy("seed")
-    judged = store(found.repartition("seed").select(
+    share = F.when(F.col("seed").isin(common), F.pmod(F.xxhash64("doc_id", "text_hash", "place"), F.lit(shares)).cast("int"))
+    same, phrase = Window.partitionBy("seed", "share", "context"), Window.partitionBy("seed", "share")
+    later = ~spot.eqNullSafe(F.col("first")) if rule.within_text else ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    kept = ["doc_id", "text_hash", "seed", "place"]
+    judged = store(found.withColumn("share", share).repartition("seed", "share").select(
         "*", F.min(spot).over(same).alias("first"), F.min("context").over(phrase).alias("low"),
         F.max("context").over(phrase).alias("high"), F.count("*").over(phrase).alias("n"),
-    ).where("n > 1").select(
-        "doc_id", "text_hash", "seed", "place", (F.col("low") != F.col("high")).alias("differs"),
-        (~spot.eqNullSafe(F.col("first"))).alias("later"),
-        (~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).alias("elsewhere")))
-    settled = F.col("later") if rule.within_text else F.col("elsewhere")
-    edges = judged.where(~settled & F.col("differs"))
-    whole = judged.where(settled).select(
+    ).where("n > 1 or share is not null").select(
+        *kept, F.when(F.col("share").isNotNull(), F.col("context")).alias("context"),
+        (F.col("share").isNotNull() | (F.col("low") != F.col("high"))).alias("differs"), later.alias("settled")))
+    if common:
+        spread = F.col("context").isNotNull() & ~F.col("settled")
+        firsts = judged.where(spread).withColumn("first", F.min(spot).over(Window.partitionBy("seed", "context")))
+        judged = judged.where(~spread).unionAll(store(firsts.select(*kept, "context", "differs", later.alias("settled"))))
+    whole = judged.where("settled").select(
         "doc_id", "text_hash", F.greatest(F.col("place") + rule.phrase - rule.window, F.lit(0)).alias("begin"),
         (F.col("place") + rule.window).alias("finish"))
-    return whole.unionAll(settle_edges(edges, texts, rule, numbering))
+    return whole.unionAll(settle_edges(judged.where("differs and not settled").select(*kept), texts, rule, numbering))
 
 
 def merged(stretches: list[dict], n: int) -> list[tuple[int, int]]:

@@ -18,8 +18,9 @@ from gridlake.llm import repeats
 SHALLOW = 32  # bytes that the multikey sort looks at
 
 
-def byte_units(text: bytes) -> np.ndarray:
-    return np.frombuffer(text, dtype=np.uint8)
+def byte_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts in a row, and where each begins and the last ends."""
+    return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)])
 
 
 def trie_order(strings: list[bytes]) -> list[int]:
@@ -59,6 +60,33 @@ def trie_order(strings: list[bytes]) -> list[int]:
     return out
 
 
+def multikey_order(keys: np.ndarray) -> np.ndarray:
+    """Stable sorted order of rows of numbers, by multikey quicksort.
+
+    Each group of rows is split three ways by one number of a middle row: smaller, equal and larger. Equal
+    rows go on with their next number, the others with the same one. All groups are split at once.
+    """
+    n, depth = keys.shape
+    order, level, group = np.arange(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    open_ = np.arange(n if depth and n > 1 else 0)  # places in groups that are not in order yet
+    while len(open_):
+        rows, at, mine = order[open_], level[open_], group[open_]
+        new = np.flatnonzero(np.diff(mine, prepend=-1))
+        sizes = np.diff(new, append=len(mine))
+        number = keys[rows, at]
+        pivot = np.repeat(number[new + sizes // 2], sizes)
+        side = (number >= pivot).astype(np.int64) + (number > pivot)
+        part = np.repeat(np.arange(len(new)), sizes) * 3 + side
+        move = np.argsort(part, kind="stable")
+        part, at = part[move], (at + (side == 1))[move]
+        order[open_], level[open_] = rows[move], at
+        new = np.flatnonzero(np.diff(part, prepend=-1))
+        sizes = np.diff(new, append=len(part))
+        group[open_] = np.repeat(open_[new], sizes)
+        open_ = open_[(np.repeat(sizes, sizes) > 1) & (at < depth)]
+    return order
+
+
 def suffix_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted order of the rows of a byte matrix, and how many bytes each shares with the row before it."""
     n, width = strings.shape
@@ -66,7 +94,7 @@ def suffix_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     depth = min(SHALLOW, width - width % 8)
     keys = np.ascontiguousarray(strings[:, :depth]).view(">u8").astype(np.uint64)
-    order = np.lexsort(keys.T[::-1]) if depth else np.arange(n)
+    order = multikey_order(keys)
     tied = np.concatenate([[False], (keys[order[1:]] == keys[order[:-1]]).all(1)])
     starts = np.flatnonzero(~tied)
     for start, end in zip(starts, [*starts[1:], n]):

@@ -86,6 +86,43 @@ def test_no_task_holds_all_contexts_of_a_common_phrase(docs, rows, monkeypatch):
             assert (r.n_units, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id], r.doc_id
 
 
+def test_occurrences_of_common_phrases_are_spread(docs, rows, monkeypatch):
+    """With every phrase taken for a common one, and with every second, results stay the same."""
+    for part in (1, 2):
+        monkeypatch.setattr(repeats, "common_phrases", lambda texts, rule, most: [
+            r.seed for r in repeats.find_occurrences(texts, rule).select("seed").distinct().collect() if r.seed % part == 0])
+        for clean, want in ((suffixes.remove_repeated_strings, expected(rows, bytes, 100, True)),
+                            (phrases.remove_repeated_passages, expected(rows, bytes.split, 50, False))):
+            for r in clean(docs).collect():
+                assert (r.n_units, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id], r.doc_id
+
+
+def test_common_phrases(spark):
+    texts = repeats.keyed(spark.range(3000).selectExpr("id doc_id", """
+        case when id % 3 = 0 then repeat('the same words again ', 9) else repeat(sha2(string(id), 256), 3) end text"""), "doc_id", "text")
+    rule = repeats.Rule(suffixes.byte_units, 100, 32, within_text=True)
+    found = repeats.common_phrases(texts, rule, 5)
+    assert 0 < len(found) <= 5
+    assert repeats.find_occurrences(texts, rule).where(repeats.F.col("seed").isin(found)).where("doc_id % 3 <> 0").count() == 0
+
+
+def test_multikey_order():
+    deal = np.random.default_rng(4)
+    for n, depth, most in ((0, 4, 2), (1, 4, 2), (500, 4, 3), (500, 1, 1 << 60), (700, 3, 1), (9, 0, 1)):
+        keys = deal.integers(0, most, (n, depth)).astype(np.uint64)
+        assert suffixes.multikey_order(keys).tolist() == sorted(range(n), key=lambda i: (*keys[i].tolist(), i))
+
+
+def test_words_have_equal_numbers_only_if_equal():
+    text = " a b\tab\n\nab ba \x0b\x0cé\r e\u0301 a\x1cb \x00 \x00\x00 ".encode()
+    texts = [b"", text, b"", text.strip(), b"a", b" ", b"b a", b""]
+    numbers, bounds = phrases.word_numbers(texts)
+    assert np.diff(bounds).tolist() == [len(t.split()) for t in texts]
+    pairs = set(zip(numbers.tolist(), b" ".join(texts).split()))
+    assert len(pairs) == len({n for n, _ in pairs}) == len({w for _, w in pairs})
+    assert phrases.word_numbers([])[0].tolist() == phrases.word_numbers([b""])[0].tolist() == []
+
+
 def test_suffix_order():
     deal = np.random.default_rng(2)
     strings = deal.integers(0, 2, (600, 70), dtype=np.uint8)
