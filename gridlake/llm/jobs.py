@@ -93,12 +93,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records, read the archive back and describe its records."""
+    """Archive all pages as WARC records, read the archive back and describe its rebuilt records."""
     place = f"{shared_root(spark)}/gridlake/archive-{uuid.uuid4().hex}"
     archive.write_archive(*archive.capture_records(_table(spark, folder, "pages")), place)
     return archive.read_archive(spark, place).select(
         F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("bigint").alias("refers_to"))
+        F.col("refers_to").cast("bigint").alias("refers_to"), F.sha2("record", 256).alias("record_sha256"))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,8 +162,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
         F.min("text_hash").alias("text_hash"))
     kept = kept.groupBy("doc_id", "text_hash").agg(F.lit(True).alias("kept")).select(
         F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    mark = "_" * (max(map(len, docs.columns)) + 1)  # longer than any column's name
+    marked = docs.withColumn(mark, F.xxhash64(text_col))
     return marked.join(
-        kept, marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked["_text_hash"] == kept["_kept_hash"]),
+        kept, marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked[mark] == kept["_kept_hash"]),
         "left_semi",
-    ).dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    ).dropDuplicates([id_col, mark]).drop(mark)

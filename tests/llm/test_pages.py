@@ -55,6 +55,17 @@ def test_archive_round_trip(spark, tmp_path):
     assert written == {bytes(r.header) for r in back}
 
 
+def test_job_describes_rebuilt_records(spark, tmp_path):
+    rows = [(1, "http://a/", BIG), (2, "http://b/", BIG), (3, None, None)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: r for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Target-URI: http://b/\r\n" \
+        "WARC-Date: 1970-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:" + hashlib.sha1(BIG.encode()).hexdigest() + \
+        f"\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(BIG.encode())}\r\n\r\n"
+    assert found[2].record_sha256 == hashlib.sha256((head + BIG + "\r\n\r\n").encode()).hexdigest()
+    assert (found[1].record_type, found[1].refers_to, len({r.record_sha256 for r in found.values()})) == ("revisit", 2, 3)
+
+
 def test_empty_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
     archive.write_archive(*archive.capture_records(none), str(tmp_path / "b"))
