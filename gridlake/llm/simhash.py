@@ -99,7 +99,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, segments: int = 3
     ``prints`` has one row per fingerprint in column ``fingerprint``. One side
     of each join writes out a segment with up to ``max_bits / segments``
     flipped bits, the other side brings it as it is, so the join key is one
-    equality; a pair can be found from several segments.
+    equality; a pair can be found from several segments. Both sides are shuffled: stored
+    fingerprints look far smaller to Spark than these rows are, and would be broadcast.
     """
     edges = [64 * i // segments for i in range(segments + 1)]
     spans = [(low, high - low) for low, high in zip(edges, edges[1:])]
@@ -121,7 +122,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, segments: int = 3
         for length in range(1, segments + 1):
             chain |= mask((first + length - 1) % segments)
             keep &= F.bit_count(differing.bitwiseAND(signed(chain & full))) <= max_bits * length // segments
-        found.append(probes.join(index, (probes["segment"] == index["segment"]) & keep).select("a", "b"))
+        found.append(probes.join(index.hint("merge"), (probes["segment"] == index["segment"]) & keep).select("a", "b"))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionAll(more)
@@ -141,11 +142,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     hashed = store(fingerprint_texts(docs, shingle_words, id_col, text_col))
     prints = store(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     labels = component_labels(similar_fingerprints(prints, max_bits))
-    members = store(prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
+    members = store(prints.join(labels.hint("merge"), prints["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "least_id", F.coalesce("label", "fingerprint").alias("label")))
     groups = members.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    found = members.join(groups, "label").select("fingerprint", "component_id")
-    return hashed.join(found, "fingerprint").select(
+    found = members.join(groups.hint("merge"), "label").select("fingerprint", "component_id")
+    return hashed.join(found.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id", "text_hash")
 
@@ -165,6 +166,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     mark = "_" * (max(map(len, docs.columns)) + 1)  # longer than any column's name
     marked = docs.withColumn(mark, F.xxhash64(text_col))
     return marked.join(
-        kept, marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked[mark] == kept["_kept_hash"]),
+        kept.hint("merge"), marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked[mark] == kept["_kept_hash"]),
         "left_semi",
     ).dropDuplicates([id_col, mark]).drop(mark)
