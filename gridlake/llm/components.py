@@ -12,13 +12,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.where("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
     low = links.groupBy("a").agg(F.min("b").alias("low"))
-    return links.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
+    return links.join(low.hint("merge"), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
         low.select("a", F.col("low").alias("b"))).distinct()
 
 
