@@ -67,8 +67,16 @@ def reprocess_window(raw: DataFrame, cutoff: dt.datetime, ts_col: str = "timesta
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str = "event_sk") -> DataFrame:
     """Replace target rows that share a key with a source row, insert the rest, delete nothing."""
-    kept = target.join(source.select(key), [key], "left_anti")
-    return kept.unionByName(source)
+    return without_keys(target, source, key).unionByName(source)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str = "event_sk") -> DataFrame:
+    """The rows whose key ``others`` lacks.
+
+    Both sides are shuffled: compressed readings look far smaller to Spark than their keys are in
+    memory, so it would broadcast millions of them.
+    """
+    return rows.join(others.select(key).hint("merge"), [key], "left_anti")
 
 
 def incremental_source(raw: DataFrame, target: DataFrame,

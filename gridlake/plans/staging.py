@@ -28,6 +28,7 @@ from gridlake.operators.incremental import (
     ts_literal,
     undated_conflicts,
     upsert_partitions,
+    without_keys,
 )
 from gridlake.operators.staging import stage_events
 from gridlake.schemas import STAGING_CLUSTER, STAGING_COLUMNS, STAGING_SCHEMA
@@ -156,7 +157,7 @@ def missed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     full = stage_events(tables.meter_readings())
     incremental = incremental_result(spark, folder)
-    missed = full.join(incremental.select("event_sk"), ["event_sk"], "left_anti")
+    missed = without_keys(full, incremental)
     return missed.select("event_sk", "device_id", "event_timestamp", "ingested_at",
                          hours_between("ingested_at", "event_timestamp").alias("lag_hours"))
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridlake.operators.staging import stage_events
-from gridlake.plans.staging import create_staging_table, rebuild_dates, run_incremental
+from gridlake.plans.staging import create_staging_table, missed_late_arrivals, rebuild_dates, run_incremental
 from gridlake.schemas import STAGING_SCHEMA
 from gridlake.session import Workspace
 from gridlake.sources.versions import publish_version, read_current, write_version
@@ -134,3 +134,8 @@ def test_readers_see_a_change_whole_or_not_at_all(spark):
     publish_version(spark, path, version, "event_date", [dt.date(2026, 4, 25)])
     assert energy() == [3.0]
     assert opened.count() == 2  # a reader that began earlier keeps its table
+
+
+def test_late_arrivals_are_found_without_broadcasting_keys(spark, sf001):
+    plan = missed_late_arrivals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
