@@ -10,13 +10,13 @@ from gridlake.sources.tables import read_table, register_view, write_table
 
 def publish_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
                   partition_by: list[str] | None = None,
-                  cluster_by: list[str] | None = None) -> DataFrame:
+                  cluster_by: list[str] | None = None, dealt: bool = False) -> DataFrame:
     """Rebuild the table at ``path`` from ``df`` and return it read back in model order.
 
     Reading back cuts the lineage: later models start from the stored files,
     so a lost executor costs a re-read, not a recomputation from raw.
     """
-    write_table(df.select(*schema.fieldNames()), path, partition_by, cluster_by)
+    write_table(df.select(*schema.fieldNames()), path, partition_by, cluster_by, dealt=dealt)
     return read_table(spark, path, schema)
 
 
