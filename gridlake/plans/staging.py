@@ -159,26 +159,27 @@ def missed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_full_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys present on one side only, or different, between incremental and full staging."""
+    """Keys present on one side only, or different, between incremental and full staging.
+
+    Rows are compared by 96 bits of hashes, so that their columns need not be shuffled. Hashes pass over
+    NULLs, so they take in which columns are NULL as well.
+    """
     tables = TableFolder(spark, folder)
     inc = incremental_result(spark, folder)
     full = stage_events(tables.meter_readings())
     others = [c for c in STAGING_COLUMNS if c != "event_sk"]
-    left = inc.select("event_sk", *[F.col(c).alias(f"l_{c}") for c in others],
-                      F.lit(True).alias("_l"))
-    right = full.select("event_sk", *[F.col(c).alias(f"r_{c}") for c in others],
-                        F.lit(True).alias("_r"))
+    values = [*others, *[F.col(c).isNull() for c in others]]
+    left = inc.select("event_sk", F.col("event_date").alias("l_date"), F.xxhash64(*values).alias("_l"),
+                      F.hash(*values).alias("_l2"))
+    right = full.select("event_sk", F.col("event_date").alias("r_date"), F.xxhash64(*values).alias("_r"),
+                        F.hash(*values).alias("_r2"))
     joined = left.join(right, ["event_sk"], "full_outer")
-    same = None
-    for c in others:
-        eq = F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
-        same = eq if same is None else (same & eq)
     side = (F.when(F.col("_r").isNull(), F.lit("incremental_only"))
             .when(F.col("_l").isNull(), F.lit("full_only"))
-            .when(~same, F.lit("different")))
+            .when((F.col("_l") != F.col("_r")) | (F.col("_l2") != F.col("_r2")), F.lit("different")))
     return (joined.select("event_sk", side.alias("side"),
-                          F.when(F.col("_l").isNotNull(), F.col("l_event_date"))
-                          .otherwise(F.col("r_event_date")).alias("event_date"))
+                          F.when(F.col("_l").isNotNull(), F.col("l_date"))
+                          .otherwise(F.col("r_date")).alias("event_date"))
             .where(F.col("side").isNotNull()))
 
 
