@@ -17,6 +17,7 @@ from gridlake.operators.staging import (
     DEDUP_ORDER,
     clean_readings,
     dedup_latest,
+    first_per_key,
     stage_events,
 )
 from gridlake.plans.history import HistoryStore, create_history
@@ -61,10 +62,8 @@ def keep_first_arrival(spark: SparkSession, batch: DataFrame, state_path: str) -
     if not dates:
         return
     existing = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
-    w = Window.partitionBy(*DEDUP_KEYS).orderBy(F.col("ingested_at").asc_nulls_last())
-    first = (existing.unionByName(rows).withColumn("_rank", F.row_number().over(w))
-             .where(F.col("_rank") == 1).drop("_rank"))
-    replace_partitions(first, state_path, "event_date", ["building_id", "device_id"])
+    first = first_per_key(existing.unionByName(rows), DEDUP_KEYS, [F.col("ingested_at").asc_nulls_last()])
+    replace_partitions(first, state_path, "event_date", ["building_id", "device_id"], dealt=True)
 
 
 def first_arrival_stream(spark: SparkSession, raw_path: str, ws: Workspace) -> DataFrame:
@@ -101,7 +100,7 @@ def update_hourly(spark: SparkSession, batch: DataFrame, state_path: str,
         return
     existing = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
     latest = dedup_latest(existing.unionByName(rows), DEDUP_KEYS, DEDUP_ORDER)
-    replace_partitions(latest, state_path, "event_date", ["building_id", "device_id"])
+    replace_partitions(latest, state_path, "event_date", ["building_id", "device_id"], dealt=True)
     # A stop here repeats the micro-batch, which finds its rows stored and works out the same hours.
     latest = read_current(spark, state_path, RAW_TABLE_SCHEMA).where(date_filter(dates))
     hourly = rollups.device_hourly_energy(clean_readings(latest)).select(*HOURLY_SCHEMA.fieldNames())
