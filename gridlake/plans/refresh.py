@@ -127,7 +127,7 @@ def withdraw_batch(spark: SparkSession, folder: str, batch_id: str = "2026021500
     cluster = ["building_id", "device_id"]
     replace_partitions(given.withColumn("event_date", utc_date("timestamp")), ws.path("raw"), "event_date", cluster)
     raw = read_current(spark, ws.path("raw"), RAW_TABLE_SCHEMA)
-    replace_partitions(stage_events(raw), ws.path("staging"), "event_date", STAGING_CLUSTER)
+    replace_partitions(stage_events(raw), ws.path("staging"), "event_date", STAGING_CLUSTER, dealt=True)
     models = StoredModels(spark, ws.path("models"))
     models.build(raw)
 
@@ -138,7 +138,7 @@ def withdraw_batch(spark: SparkSession, folder: str, batch_id: str = "2026021500
     before = read_current(spark, ws.path("staging"), STAGING_SCHEMA).where(ours).select("event_sk", "event_date")
     replace_partitions(raw.where(touched & ~F.coalesce(ours, F.lit(False))), ws.path("raw"), "event_date", cluster, dates)
     raw = read_current(spark, ws.path("raw"), RAW_TABLE_SCHEMA)
-    replace_partitions(stage_events(raw.where(touched)), ws.path("staging"), "event_date", STAGING_CLUSTER, dates)
+    replace_partitions(stage_events(raw.where(touched)), ws.path("staging"), "event_date", STAGING_CLUSTER, dates, dealt=True)
     models.restage(raw, dates)
 
     after = read_current(spark, ws.path("staging"), STAGING_SCHEMA).where(touched).select(
