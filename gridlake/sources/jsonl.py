@@ -77,8 +77,14 @@ def read_jsonl(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFr
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one UTF-8 JSON object per line with every field, NULL as ``null``,
-    and times in ISO-8601 UTC with microseconds. Parent folders are created."""
+    and times in ISO-8601 UTC with microseconds. Parent folders are created.
+
+    Files are compressed, as the repeated field names take most of a line. One task reads
+    a compressed file, so none holds more than a million lines.
+    """
     (df.write.mode(mode)
+       .option("compression", "gzip")
+       .option("maxRecordsPerFile", 1_000_000)
        .option("ignoreNullFields", "false")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .option("timeZone", "UTC")
