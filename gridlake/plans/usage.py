@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import rollups, trends, usage
 from gridlake.plans import models
+from gridlake.session import materialize
 from gridlake.sources.tables import TableFolder
 
 
@@ -15,7 +16,8 @@ def monthly_energy_use(spark: SparkSession, folder: str) -> DataFrame:
     """How much each building used per month, how much of it is estimated, and its peak hour."""
     hourly = rollups.device_hourly_energy(models.full_staging(spark, folder))
     archive = TableFolder(spark, folder).read("hourly_energy_archive")
-    return usage.monthly_energy_use(trends.with_archive(hourly, archive))
+    hours = materialize(trends.with_archive(hourly, archive))  # read more than once
+    return usage.monthly_energy_use(hours)
 
 
 def building_energy_forecast(spark: SparkSession, folder: str,
