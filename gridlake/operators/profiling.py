@@ -9,6 +9,8 @@ from gridlake.functions.status import normalize_status
 from gridlake.functions.time import MICROS_PER_HOUR, batch_id_to_timestamp, hours_between
 from gridlake.schemas import RAW_COLUMNS
 
+READINGS_PER_TASK = 500_000
+
 
 def status_spellings(raw: DataFrame) -> DataFrame:
     """Each distinct raw status (NULL included) with its normalized value and reading count."""
@@ -38,10 +40,15 @@ def future_dated_readings(raw: DataFrame) -> DataFrame:
 
 
 def shifted_event_ids(raw: DataFrame) -> DataFrame:
-    """Business ids seen at two or more distinct event times, with the time spread."""
-    per_time = (raw.where(F.col("event_id").isNotNull() & F.col("device_id").isNotNull()
-                          & F.col("timestamp").isNotNull())
-                .select("event_id", "device_id", "timestamp").distinct())
+    """Business ids seen at two or more distinct event times, with the time spread.
+
+    Most ids are unique, so readings are dealt by id before anything is grouped, and into more
+    tasks the more there are: a task holds about ``READINGS_PER_TASK`` of them.
+    """
+    timed = (raw.where(F.col("event_id").isNotNull() & F.col("device_id").isNotNull()
+                       & F.col("timestamp").isNotNull())
+             .select("event_id", "device_id", "timestamp"))
+    per_time = timed.repartition(1 + raw.count() // READINGS_PER_TASK, "event_id", "device_id").distinct()
     return (per_time.groupBy("event_id", "device_id")
             .agg(F.count(F.lit(1)).alias("times"), F.min("timestamp").alias("first_ts"),
                  F.max("timestamp").alias("last_ts"))
