@@ -63,15 +63,16 @@ def forecast_week(hourly: DataFrame, start: dt.datetime, history_days: int = 28)
 
     The load is the mean over the building's devices. Its forecast is the median load at that hour of the day over
     the last ``history_days`` days before ``start``, which a few faulty hours do not move; an hour of the day without
-    any takes the median of the building's whole history. Hours from ``start`` on never count. Loads and forecasts
-    are rounded, so that the order in which readings are summed up does not show.
+    any takes the median of the building's whole history. Hours from ``start`` on never count. Learned loads and
+    forecasts are rounded, so that the order in which readings are summed up does not show.
     """
-    loads = known_hours(hourly).groupBy("building_id", "event_hour").agg(F.round(F.avg("avg_energy_kwh"), 12).alias("load")).where(
+    loads = known_hours(hourly).groupBy("building_id", "event_hour").agg(F.avg("avg_energy_kwh").alias("load")).where(
         F.col("load").isNotNull())
+    load = F.round("load", 12)
     begin, history = F.lit(start), loads.where(F.col("event_hour") < F.lit(start))
     recent = history.where(F.col("event_hour") >= F.lit(start - dt.timedelta(days=history_days)))
-    profile = recent.groupBy("building_id", hour_of_day(F.col("event_hour")).alias("_hour")).agg(F.median("load").alias("_usual"))
-    week = history.groupBy("building_id").agg(F.median("load").alias("_overall")).select(
+    profile = recent.groupBy("building_id", hour_of_day(F.col("event_hour")).alias("_hour")).agg(F.median(load).alias("_usual"))
+    week = history.groupBy("building_id").agg(F.median(load).alias("_overall")).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("_ahead")).select(
         "building_id", "_overall",
         F.timestamp_micros(F.unix_micros(begin) + F.col("_ahead") * F.lit(MICROS_PER_HOUR)).alias("event_hour"))
