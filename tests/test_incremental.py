@@ -5,7 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from gridlake.operators import incremental
+from gridlake.operators.incremental import without_keys
 from gridlake.operators.staging import stage_events
+from gridlake.plans.replay import StagingReplay, raw_as_of
 from gridlake.plans.staging import create_staging_table, missed_late_arrivals, rebuild_dates, run_incremental
 from gridlake.schemas import STAGING_SCHEMA
 from gridlake.session import Workspace
@@ -139,3 +142,23 @@ def test_readers_see_a_change_whole_or_not_at_all(spark):
 def test_late_arrivals_are_found_without_broadcasting_keys(spark, sf001):
     plan = missed_late_arrivals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_later_runs_merge_by_time_and_lose_no_reading(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(incremental, "without_keys", lambda *args: compared.append(1) or without_keys(*args))
+    days = [f"2026-04-{day}" for day in (21, 22, 23, 24, 25, 26)]
+    rows = [raw_row(f"{day} {hour}", "B", "D", f"{day} {hour}", n + 1.0, 20.0, "online", f"{day} 23:30", batch=day)
+            for n, day in enumerate(days) for hour in ("06:00", "18:00")]
+    rows.append(raw_row(f"{days[3]} 18:00", "B", "D", f"{days[3]} 18:00", 9.0, 20.0, "online", f"{days[5]} 23:30", batch=days[5]))
+    only_staged = raw_row("only staged", "B", "D", f"{days[1]} 12:00", 7.0, 20.0, "online", f"{days[1]} 23:30")
+    path = _target(spark, Workspace(spark, "test_merge_by_time"), [*rows[:4], only_staged])
+    replay = StagingReplay(spark, path, path + "_runs", raw_as_of(raw_frame(spark, rows)))
+    counts = []
+    for day in days[2:]:
+        replay.apply({"run_key": day, "batch_id": day})
+        counts.append(len(compared))
+    assert counts == [1, 2, 3, 3]  # keys are compared until the reading that raw lacks is out of the window
+    table = {r["event_id"]: r["energy_consumption_kwh"] for r in read_current(spark, path, STAGING_SCHEMA).collect()}
+    assert table == {r[1]: r[5] for r in [*rows, only_staged]}
+    assert read_current(spark, path, STAGING_SCHEMA).count() == 13
