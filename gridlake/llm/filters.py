@@ -1,7 +1,7 @@
 """How document filters interact: what each removes, in every order they could run in.
 
 Word counts come from a sparse document-term matrix. Words are numbered for the whole corpus, and
-every block of texts becomes one shard in compressed sparse row form; its row sums and
+every few texts become one shard in compressed sparse row form; its row sums and
 nonzero counts decide the filters on text length and on variety.
 """
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_CHARS = 32_000_000  # text in a block; a longer text is a block of its own
 LIST_WORDS = 100_000  # words in one row of a block's list
 HELD_ROWS = 500_000  # words that a task packs together
+BUILT_WORDS = 1_000_000  # words in texts that get their values together; a longer text is alone
 
 #: Makes, once a task, the function from a text to its words. They have the text's type: string or binary.
 MakeCut = Callable[[], Callable[[str | bytes], list]]
@@ -159,15 +160,24 @@ def join_values(texts: DataFrame, values: DataFrame, build: Callable[[pa.Array,
                 schema: str) -> DataFrame:
     """Bring the values back to the texts of their block.
 
-    ``build`` gets the ``doc`` column of a block's texts, the places of each text's words and
-    the block's values by place (large binary); it returns rows of ``schema``.
+    ``build`` gets the ``doc`` column of some texts of a block, the places of each text's words and
+    the block's values by place (large binary); it returns rows of ``schema``. A block's texts are built a few
+    at a time, since unpacked places and values take many times the room of the packed ones.
     """
+    most = BUILT_WORDS
+
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
         places, sizes = (np.concatenate([np.zeros(0, "<u4"), *map(unpack_places, known[c].to_pylist())]) for c in ("places", "sizes"))
         ends = np.concatenate([[0], np.cumsum(sizes, dtype="<i8")])
         data = pa.py_buffer(b"".join(map(zstandard.decompress, known["values"].to_pylist())))
         values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(ends), data])
-        return build(_whole(texts["doc"]), [unpack_places(p) for p in texts["places"].to_pylist()],
-                     values.take(pa.array(np.argsort(places))))
+        values = values.take(pa.array(np.argsort(places)))
+        docs, built, some = _whole(texts["doc"]), [], []
+        for end, packed in enumerate(texts["places"].to_pylist(), 1):
+            some.append(unpack_places(packed))
+            if end == len(docs) or sum(map(len, some)) >= most:
+                built.append(build(docs.slice(end - len(some), len(some)), some, values))
+                some = []
+        return pa.concat_tables(built)
 
     return texts.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(run, schema)

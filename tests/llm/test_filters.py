@@ -89,3 +89,12 @@ def test_empty_tables(spark, table):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert filters.audit_filters(filters.failed_filters(table.limit(0)), labels).count() == 0
     assert filters.audit_filters(filters.failed_filters(table), labels).agg({"toxic_lost": "max"}).first()[0] == 0
+
+
+def test_texts_of_a_block_are_built_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(words, "BUILT_WORDS", 4)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "b c"), (3, None), (4, "c c a b b b"), (5, "a")], "doc_id int, text string").coalesce(1)
+    shards = filters.term_matrix(docs)
+    assert sorted([doc.doc_id for doc in row.docs] for row in shards.collect()) == [[1, 2], [3, 4], [5]]
+    totals = {row.doc_id: (row.row_sum, row.nonzeros) for row in filters.row_totals(shards).collect()}
+    assert totals == {1: (3, 3), 2: (2, 2), 3: (0, 0), 4: (6, 3), 5: (1, 1)}
