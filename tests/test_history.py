@@ -1,12 +1,18 @@
 """Type-2 status history across runs, and point-in-time lookups."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from gridlake.operators.history import open_versions, status_as_of
+from gridlake.operators.history import latest_readings, open_versions, status_as_of
+from gridlake.operators.incremental import merge_upsert
+from gridlake.operators.staging import stage_events
 from gridlake.plans.history import HistoryStore, create_history, snapshot
+from gridlake.plans.runs import fold_latest
 from gridlake.schemas import HISTORY_SCHEMA
 from gridlake.session import Workspace
-from tests.rows import ts
+from tests.rows import raw_frame, raw_row, ts
 
 CURRENT = "device_id string, building_id string, status_normalized string, observed_at timestamp"
 
@@ -65,3 +71,21 @@ def test_repeated_snapshot_time_replaces_its_version(spark):
     t1, t2 = t1.replace(tzinfo=None), t2.replace(tzinfo=None)
     assert sorted((r["valid_from"], r["status_normalized"], r["valid_to"]) for r in history.collect()) == [
         (t1, "online", t2), (t2, "unknown", None)]
+
+
+def test_latest_readings_are_carried_over_by_date(spark):
+    def staged(*rows):
+        return stage_events(raw_frame(spark, [
+            raw_row(f"{device} {time}", "B", device, time, 1.0, 20.0, status, "2026-04-26 12:00") for device, time, status in rows]))
+
+    undated = staged(("E", "2026-04-24 11:00", "online")).withColumn("event_date", F.lit(None).cast("date"))
+    timeless = staged(("F", None, "online"))
+    old = staged(("A", "2026-04-20 08:00", "online"), ("B", "2026-04-24 08:00", "online"), ("C", "2026-04-24 09:00", "online"))
+    new = staged(("B", "2026-04-24 08:00", "offline"), ("C", "2026-04-24 10:00", "offline"), ("D", "2026-04-25 08:00", "online"))
+    before = old.unionByName(undated).unionByName(timeless)
+    after = merge_upsert(before, new)
+    folded = fold_latest(latest_readings(before).localCheckpoint(), after.localCheckpoint(),
+                         {"source": new, "dates": [dt.date(2026, 4, 24), dt.date(2026, 4, 25)]})
+    assert "Join" not in folded._jdf.queryExecution().optimizedPlan().toString()
+    expected = {tuple(r) for r in latest_readings(after).collect()}
+    assert {tuple(r) for r in folded.collect()} == expected and len(expected) == 6
