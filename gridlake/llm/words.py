@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_CHARS = 32_000_000  # text in a block; a longer text is a block of its own
 LIST_WORDS = 100_000  # words in one row of a block's list
 HELD_ROWS = 500_000  # words that a task packs together
-BUILT_WORDS = 1_000_000  # words in texts that get their values together; a longer text is alone
+BUILT_WORDS = 200_000  # words in texts that get their values together; a longer text is alone
 
 #: Makes, once a task, the function from a text to its words. They have the text's type: string or binary.
 MakeCut = Callable[[], Callable[[str | bytes], list]]
@@ -172,12 +172,13 @@ def join_values(texts: DataFrame, values: DataFrame, build: Callable[[pa.Array,
         data = pa.py_buffer(b"".join(map(zstandard.decompress, known["values"].to_pylist())))
         values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(ends), data])
         values = values.take(pa.array(np.argsort(places)))
-        docs, built, some = _whole(texts["doc"]), [], []
+        docs, built, some, held = _whole(texts["doc"]), [], [], 0
         for end, packed in enumerate(texts["places"].to_pylist(), 1):
             some.append(unpack_places(packed))
-            if end == len(docs) or sum(map(len, some)) >= most:
+            held += len(some[-1])
+            if end == len(docs) or held >= most:
                 built.append(build(docs.slice(end - len(some), len(some)), some, values))
-                some = []
+                some, held = [], 0
         return pa.concat_tables(built)
 
     return texts.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(run, schema)
