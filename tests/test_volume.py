@@ -3,6 +3,9 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from gridlake.functions.time import utc_hour
 from gridlake.operators import profiling
 from gridlake.operators.staging import stage_events
 from gridlake.plans.staging import incremental_full_diff
@@ -24,6 +27,19 @@ def test_staging_is_sorted_once_and_stored_without_a_second_shuffle(spark, sf001
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_readings_of_a_device_hour_are_staged_in_one_task(spark, sf001):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        staged = stage_events(TableFolder(spark, sf001).meter_readings()).withColumn("task", F.spark_partition_id())
+        hours = staged.groupBy("device_id", utc_hour("event_timestamp")).agg(F.count_distinct("task").alias("tasks"))
+        assert hours.agg(F.max("tasks")).first()[0] == 1
+        assert staged.select("task").distinct().count() > 1
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_comparison_of_staging_tables_shuffles_no_file_names(spark, sf001):
     plan = incremental_full_diff(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join FullOuter" in plan
