@@ -51,6 +51,16 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+def count_repeated(df: DataFrame, col: str) -> DataFrame:
+    """One row: how many non-NULL values of ``col`` occur in more than one row.
+
+    Values are told apart by 96 bits of hashes, so that long keys need not be shuffled.
+    """
+    return (df.where(F.col(col).isNotNull()).groupBy(F.xxhash64(col), F.hash(col))
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .agg(F.count_if(F.col("occurrences") > 1).alias("failures")))
+
+
 def check_accepted_values(df: DataFrame, col: str, values=ACCEPTED_STATUSES) -> DataFrame:
     """Rows whose non-NULL ``col`` is not exactly one of ``values``."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values))
@@ -181,7 +191,7 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date
         parts.append(counts.selectExpr(
             f"stack({len(names)}, {stack}) as (check_name, failures)"))
     staging = tables["staging"]
-    dupes = (check_unique(staging, "event_sk").agg(F.count(F.lit(1)).alias("failures"))
+    dupes = (count_repeated(staging, "event_sk")
              .select(F.lit("unique_stg_event_sk").alias("check_name"), "failures"))
     parts.append(dupes)
     out = parts[0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.time import utc_hour
 from gridlake.operators import profiling
+from gridlake.operators.checks import count_repeated
 from gridlake.operators.staging import stage_events
 from gridlake.plans.staging import incremental_full_diff
 from gridlake.plans.usage import monthly_energy_use
@@ -40,6 +41,13 @@ def test_readings_of_a_device_hour_are_staged_in_one_task(spark, sf001):
         spark.conf.set(coalesce, before)
 
 
+def test_repeated_keys_are_counted_without_shuffling_them(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("c",), ("c",), (None,), (None,)], "key string")
+    found = count_repeated(rows, "key")
+    assert found.first()["failures"] == 2
+    assert "hashpartitioning(key" not in plan_of(found)
+
+
 def test_comparison_of_staging_tables_shuffles_no_file_names(spark, sf001):
     plan = incremental_full_diff(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join FullOuter" in plan
