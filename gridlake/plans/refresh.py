@@ -77,7 +77,7 @@ class StoredModels:
         rewritten. Anomalies are rescored from the stored hours.
         """
         staged = materialize(stage_events(on_dates(raw, dates)))
-        hourly, kept = rollups.device_hourly_energy(staged), date_filter(dates)
+        hourly, kept = materialize(rollups.device_hourly_energy(staged)), date_filter(dates)
         changes = materialize(hour_changes(self.read("hourly").where(kept), hourly))
         kpis = materialize(rollups.building_energy_kpis(hourly, rollups.device_daily_quality(staged)))
         of = lambda rows: [r[0] for r in rows.select("event_date").distinct().collect()]
