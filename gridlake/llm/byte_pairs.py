@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.storage import store
-from gridlake.llm.words import join_values, list_words, look_up, place_texts
+from gridlake.llm.words import in_parts, join_values, list_words, look_up, place_texts
 
 #: How texts are split before any merge, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,7 +136,7 @@ def decode_ids(encoded: DataFrame, path: str | None = None, ids_col: str = "ids"
         tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
         tokens[list(ranks.values())] = list(ranks)
         table = pa.array(tokens, pa.large_binary())
-        for batch in batches:
+        for batch in (whole.slice(*part) for whole in batches for part in in_parts(whole.column(ids_col))):
             ids = batch.column(ids_col).fill_null(b"")
             ends = np.frombuffer(ids.buffers()[1], dtype="<i4")[ids.offset:ids.offset + len(ids) + 1]
             token = table.take(pa.array(np.frombuffer(ids.buffers()[2] or b"", dtype="u1")[ends[0]:ends[-1]].view("<u4")))

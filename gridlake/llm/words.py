@@ -22,6 +22,7 @@ BLOCK_CHARS = 32_000_000  # text in a block; a longer text is a block of its own
 LIST_WORDS = 100_000  # words in one row of a block's list
 HELD_ROWS = 500_000  # words that a task packs together
 BUILT_WORDS = 200_000  # words in texts that get their values together; a longer text is alone
+HELD_BYTES = 4_000_000  # of a batch's column that are worked on together, besides the first value
 
 #: Makes, once a task, the function from a text to its words. They have the text's type: string or binary.
 MakeCut = Callable[[], Callable[[str | bytes], list]]
@@ -38,6 +39,23 @@ def unpack_places(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def in_parts(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut a batch by the size of its texts or binary values: first row and number of rows of each part.
+
+    Spark's batches are bounded by rows, not bytes, and what is worked out takes many times their room.
+    """
+    sizes = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // HELD_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(column)]):
+        yield start, end - start
+
+
+def _texts(column: pa.Array) -> Iterator[str | bytes | None]:
+    for part in in_parts(column):
+        yield from column.slice(*part).to_pylist()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
     """Deal out rows to blocks: the block's number, whether these rows end it, the rows."""
     number, filled, held = TaskContext.get().partitionId() << 32, 0, None
@@ -68,7 +86,7 @@ def list_words(docs: DataFrame, text_col: str, make_cut: MakeCut) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, words = make_cut(), {}
         for number, ends, rows in _blocks(batches):
-            for text in rows.column(0).to_pylist():
+            for text in _texts(rows.column(0)):
                 if text:
                     words |= dict.fromkeys(cut(text))
             if ends:
@@ -97,7 +115,7 @@ def place_texts(docs: DataFrame, text_col: str, make_cut: MakeCut) -> DataFrame:
         cut, places = make_cut(), {}
         for number, ends, rows in _blocks(batches):
             packed = []
-            for text in rows.column(0).to_pylist():
+            for text in _texts(rows.column(0)):
                 words = cut(text) if text else ()
                 packed.append(pack_places(np.fromiter(
                     (places.setdefault(word, len(places)) for word in words), np.uint32, len(words))))

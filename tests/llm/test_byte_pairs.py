@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -47,3 +48,14 @@ def test_missing_ids(spark):
     rows = spark.createDataFrame([(1, None), (2, bytearray()), (3, bytearray(b"\x40\0\0\0"))], "doc_id int, ids binary")
     assert [r.decoded for r in byte_pairs.decode_ids(rows).sort("doc_id").collect()] == [None, b"", b"a"]
     assert byte_pairs.encode_texts(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_batches_are_cut_by_size(monkeypatch):
+    monkeypatch.setattr(words, "HELD_BYTES", 10)
+    sizes = [4, 4, None, 4, 30, 0, 1, 9]
+    column = pa.array([None if n is None else b"x" * n for n in [7, *sizes]]).slice(1)
+    parts = list(words.in_parts(column))
+    assert [row for start, rows in parts for row in range(start, start + rows)] == list(range(len(sizes)))
+    assert all(sum(n or 0 for n in sizes[start + 1:start + rows]) < 10 for start, rows in parts)
+    assert len(parts) > 2
+    assert list(words.in_parts(column[:0])) == []
