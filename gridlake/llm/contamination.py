@@ -2,11 +2,12 @@
 
 Benchmark passages become TF-IDF vectors, with document frequencies from the whole
 corpus, and randomised SVDs of their matrix, computed on Spark, give latent spaces. Passages are
-indexed in pieces no longer than a window, and no space holds more pieces than it has dimensions,
-so none loses part of its vector. Windows of every document are projected and
-compared by cosine; for each pair that is close enough, the longest common subsequence of
+indexed in pieces no longer than a window, and a space has half as many dimensions as pieces, so
+words that occur in like passages stand for each other. Windows of every document are compared with
+the pieces there; for each pair that is close enough, the longest common subsequence of
 words with the whole passage and a check of its last sentence, its answer, decide. Rewording and
-insertions survive such a match.
+insertions survive such a match, and no verbatim copy is lost to the missing dimensions: words never count
+against a piece, and a piece asks for no more than half of what its own words give it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STRIDE = 12  # words; a window is two strides long
+SLICE = 50  # windows of one text that are compared at once
 #: ASCII punctuation becomes a space, and letters lose their case.
 _PLAIN = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else ord(chr(i).lower()) if i < 128 else i
                for i in range(256))
@@ -33,13 +35,13 @@ class Settings(NamedTuple):
     cosine: float = 0.25  # least cosine of a window and a passage
     common: float = 0.6  # least share of the passage's words in the common subsequence
     answer: float = 0.5  # least share of the last sentence's words in it
-    rank: int = 128  # dimensions of a latent space, and most pieces in it
+    rank: int = 128  # most dimensions of a latent space, which holds twice as many pieces
     block: int = 1_000  # passages searched together; more of them take further passes
 
 
 class Space(NamedTuple):
     rows: np.ndarray  # row in ``products`` of each term of the index, and of unknown words at the end
-    products: np.ndarray  # [own terms, pieces]: what a word adds to the latent product with each piece; last row 0
+    products: np.ndarray  # [own terms, pieces]: what a word adds to the latent product with each piece, 0 at least; last row 0
     lengths: np.ndarray  # of the pieces' vectors
     halves: np.ndarray  # half of each piece's product with itself
     items: np.ndarray  # the passage of each piece
@@ -50,6 +52,8 @@ class Index(NamedTuple):
     weight: np.ndarray  # squared idf of each term, and of unknown words at the end
     spaces: list[Space]
     items: list[tuple[object, list[bytes], int]]  # id, words, words before the answer
+    words: np.ndarray  # terms of all passages, one passage after the other
+    starts: np.ndarray  # where each passage begins in ``words``
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
@@ -128,14 +132,18 @@ def cut_pieces(words: list[bytes]) -> list[list[bytes]]:
 
 def latent_space(spark: SparkSession, pieces: list[tuple[int, list[bytes]]], terms: dict[bytes, int], idf: np.ndarray,
                  rank: int, seed: int) -> Space:
-    """The latent space of some pieces, given with the number of their passage."""
+    """The latent space of some pieces, given with the number of their passage.
+
+    It has ``rank`` dimensions, and never more than half as many as there are pieces.
+    """
     own = {w: n for n, w in enumerate(sorted({w for _, piece in pieces for w in piece}))}
     places = np.array([terms[w] for w in own])
     weight = idf[places]
     table = spark.createDataFrame([(b" ".join(piece),) for _, piece in pieces], "text binary").coalesce(1)
-    latent = randomised_svd(table, own, weight, rank, seed) * weight[:, None]
+    latent = randomised_svd(table, own, weight, min(rank, math.ceil(len(pieces) / 2)), seed) * weight[:, None]
     ids = [[own[w] for w in piece] for _, piece in pieces]
-    products = latent @ np.array([latent[i].sum(0) for i in ids]).T
+    # Words that speak against a piece count as 0: else those around a verbatim copy could hide it.
+    products = np.maximum(latent @ np.array([latent[i].sum(0) for i in ids]).T, 0)
     rows = np.full(len(terms) + 1, len(own), dtype=np.int32)
     rows[places] = np.arange(len(own))
     # lengths in the whole space, so that a window must match in full and not just in its known words
@@ -164,10 +172,12 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, settings: Settings, tex
         with ThreadPoolExecutor(4) as pool:  # the jobs are small, so several run together
             spaces = list(pool.map(
                 lambda start: latent_space(
-                    docs.sparkSession, pieces[start:start + settings.rank], terms, idf, settings.rank, seed),
-                range(0, len(pieces), settings.rank)))
+                    docs.sparkSession, pieces[start:start + 2 * settings.rank], terms, idf, settings.rank, seed),
+                range(0, len(pieces), 2 * settings.rank)))
         unknown = (math.log(1 + found[-1]) + 1) ** 2
-        out.append(Index(terms, np.append(idf ** 2, unknown), spaces, rows))
+        sizes = [len(words) for _, words, _ in rows]
+        out.append(Index(terms, np.append(idf ** 2, unknown), spaces, rows,
+                         np.array([terms[w] for _, words, _ in rows for w in words]), np.cumsum([0, *sizes[:-1]])))
     return out
 
 
@@ -214,14 +224,28 @@ def find_leaks(text: bytes | None, index: Index, settings: Settings) -> dict[int
     lengths = np.sqrt(pair(np.add.reduceat(index.weight[ids], np.arange(0, len(words), STRIDE)))).astype(np.float32)
     ids = np.append(ids, np.full(-len(words) % STRIDE, -1))
     near: dict[tuple[int, int], float] = {}
-    for space in index.spaces:
-        products = pair(space.products[space.rows[ids]].reshape(-1, STRIDE, len(space.items)).sum(1))
-        # Two windows cover every stretch as long as a piece, so one of them has half of a verbatim copy,
-        # however heavy the words around it are.
-        least = np.minimum(lengths[:, None] * (settings.cosine * space.lengths), 0.999 * space.halves)
-        for window, piece in zip(*(x.tolist() for x in np.nonzero(products >= least))):
-            key = window, int(space.items[piece])
-            near[key] = max(near.get(key, 0.0), float(products[window, piece] / lengths[window] / space.lengths[piece]))
+    sizes = np.diff(index.starts, append=len(index.words))
+    for start in range(0, len(lengths), SLICE):
+        size = lengths[start:start + SLICE]
+        part = ids[start * STRIDE:(start + len(size) + 1) * STRIDE]
+        # A passage that the text around these windows has too few words of cannot be in it.
+        around = np.zeros(len(index.weight), dtype=bool)
+        around[ids[max(0, start * STRIDE - sizes.max()):(start + len(size) + 1) * STRIDE + sizes.max()]] = True
+        around[-1] = False
+        possible = np.add.reduceat(around[index.words], index.starts, dtype=np.int64) >= settings.common * sizes
+        for space in index.spaces:
+            pieces = np.flatnonzero(possible[space.items])
+            if not len(pieces):
+                continue
+            added = space.products[np.ix_(space.rows[part], pieces)]
+            products = pair(added.reshape(-1, STRIDE, len(pieces)).sum(1))
+            # Two windows cover every stretch as long as a piece, so one of them has half of a verbatim copy,
+            # however heavy the words around it are.
+            least = np.minimum(size[:, None] * (settings.cosine * space.lengths[pieces]), 0.999 * space.halves[pieces])
+            for window, n in zip(*(x.tolist() for x in np.nonzero(products >= least))):
+                key = start + window, int(space.items[pieces[n]])
+                cosine = float(products[window, n] / size[window] / space.lengths[pieces[n]])
+                near[key] = max(near.get(key, 0.0), cosine)
     best: dict[int, tuple[int, float, float]] = {}
     for (window, item), cosine in near.items():
         _, passage, before_answer = index.items[item]
